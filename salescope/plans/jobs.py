@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.operators import kpi, marts, quality, reports
+from salescope.operators import basket, customers, distribution, kpi, marts, quality, reports
 from salescope.sources import load_sources, table_inventory as list_tables, register_sources
 from salescope.sources import ingest_sources as ingest
 
@@ -190,3 +190,55 @@ def freshness_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return kpi.kpi_backfill(fact(spark, folder))
+
+
+# Distributions and outliers.
+
+def line_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    return distribution.histogram(fact(spark, folder))
+
+
+def boxplot_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return distribution.boxplot_stats(fact(spark, folder))
+
+
+def iqr_fences(spark: SparkSession, folder: str) -> DataFrame:
+    return distribution.iqr_fences(fact(spark, folder))
+
+
+def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return distribution.iqr_outliers(fact(spark, folder))
+
+
+def top_revenue_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return distribution.top_outliers(fact(spark, folder))
+
+
+def approx_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return distribution.approx_quantiles(fact(spark, folder))
+
+
+def approx_distinct_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return distribution.approx_distinct_by_category(fact(spark, folder))
+
+
+# Customers and baskets.
+
+def customer_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_revenue_summary(fact(spark, folder))
+
+
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.top_customers(fact(spark, folder))
+
+
+def repeat_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.repeat_purchases(fact(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_cohort_retention(fact(spark, folder))
+
+
+def category_bundle_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return basket.category_bundle_pairs(fact(spark, folder))
