@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.operators import basket, customers, distribution, kpi, marts, quality, reports
+from salescope.operators import (
+    basket, customers, distribution, enrich, incremental, kpi, marts, quality, reports,
+)
+from salescope.session import job_output
 from salescope.sources import load_sources, table_inventory as list_tables, register_sources
 from salescope.sources import ingest_sources as ingest
 
@@ -242,3 +245,35 @@ def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_bundle_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return basket.category_bundle_pairs(fact(spark, folder))
+
+
+# Enrichment.
+
+def normalize_product_names(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.normalize_product_names(sources(spark, folder).product)
+
+
+def categorize_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Replays the categorisation service's scripted answers from ``classify_reply``."""
+    src = sources(spark, folder)
+    return enrich.categorize_products(src.product, replies=src.classify_reply)
+
+
+def predict_missing_category(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.predict_missing_category(sources(spark, folder))
+
+
+# Incremental maintenance.
+
+def changed_sales_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.changed_sales_dates(sources(spark, folder))
+
+
+def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
+    target = job_output(spark, "quarantine_bad_lines", folder)
+    return incremental.quarantine_bad_lines(sources(spark, folder), target)
+
+
+def upsert_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
+    store = job_output(spark, "upsert_fact_lines", folder)
+    return incremental.upsert_fact_lines(sources(spark, folder), store)

@@ -62,3 +62,15 @@ def output_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{warehouse}/salescope_output"
+
+
+def job_output(spark: SparkSession, job: str, source_folder: str) -> str:
+    """Stable output folder of one job over one source folder.
+
+    Reruns over the same sources reuse it (so restarts resume and reruns
+    replace); different source folders never share state.
+    """
+    import hashlib
+
+    key = hashlib.sha1(source_folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark)}/{job}/{key}"
