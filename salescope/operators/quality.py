@@ -226,3 +226,24 @@ UNION ALL SELECT 'invalid_revenue', invalid_revenue FROM r
 UNION ALL SELECT 'missing_category', missing_category FROM r
 """
 
+
+
+def table_preview(fact: DataFrame, n: int = 5) -> DataFrame:
+    """The first n fact rows in a stated order, with the fact's row and column counts.
+
+    Ordered by order_id, line_id, then the remaining columns, all ascending
+    with NULLs first. A distributed top-n; the row count is a scalar
+    subquery evaluated once.
+    """
+    order = [F.asc_nulls_first(c) for c in ["order_id", "line_id"]] + [
+        F.asc_nulls_first(c) for c in fact.columns if c not in ("order_id", "line_id")]
+    rows = fact.agg(F.count(F.lit(1))).scalar()
+    return fact.orderBy(*order).limit(n).select(
+        *fact.columns, rows.alias("n_rows"), F.lit(len(fact.columns)).cast("int").alias("n_columns"))
+
+
+TABLE_PREVIEW_SQL = over_fact("""
+SELECT *, (SELECT COUNT(*) FROM fact_sales) AS n_rows, 14 AS n_columns FROM fact_sales
+ORDER BY order_id ASC NULLS FIRST, line_id ASC NULLS FIRST, ORDER_REST LIMIT 5
+""".replace("ORDER_REST", ", ".join(f"{c} ASC NULLS FIRST" for c in FACT_COLUMNS
+                                    if c not in ("order_id", "line_id"))))

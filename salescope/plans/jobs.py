@@ -8,12 +8,17 @@ history, incremental stores, streams) write below ``output_root(spark)``.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescope.operators import (
     basket, customers, distribution, enrich, incremental, kpi, marts, quality, reports,
 )
+from salescope.plans import daily_run
 from salescope.session import job_output
+from salescope.streaming import fact_stream
 from salescope.sources import load_sources, table_inventory as list_tables, register_sources
 from salescope.sources import ingest_sources as ingest
 
@@ -277,3 +282,65 @@ def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
     store = job_output(spark, "upsert_fact_lines", folder)
     return incremental.upsert_fact_lines(sources(spark, folder), store)
+
+
+# Daily batch and its sinks.
+
+def publish_marts(spark: SparkSession, folder: str) -> DataFrame:
+    root = job_output(spark, "publish_marts", folder)
+    return daily_run.publish_marts(spark, daily_run.build_marts(sources(spark, folder)), root)
+
+
+def export_mart_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    out_dir = job_output(spark, "export_mart_extracts", folder)
+    return daily_run.export_mart_extracts(
+        spark, daily_run.build_marts(sources(spark, folder)), out_dir)
+
+
+def append_kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    target = job_output(spark, "append_kpi_summary", folder) + "/kpi_summary"
+    row = daily_run.snapshot_row(fact(spark, folder), kpi.DROP_THRESHOLD)
+    return daily_run.append_kpi_summary(spark, row, target, dt.datetime.now())
+
+
+def daily_sales_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily batch; returns the run-log row it appended, SUCCESS or FAILED.
+
+    ``daily_run.daily_sales_run`` raises after logging a failed gate; here the
+    logged row is returned instead, so a scheduler can read the outcome.
+    """
+    out_dir = job_output(spark, "daily_sales_run", folder)
+    try:
+        return daily_run.daily_sales_run(spark, sources(spark, folder), out_dir)
+    except kpi.GateFailure:
+        logged = spark.read.parquet(f"{out_dir}/pipeline_run_log")
+        latest = logged.agg(F.max("run_ts")).scalar()
+        return logged.filter(F.col("run_ts") == latest)
+
+
+# Streams. Order lines are streamed from the folder's order_detail files.
+
+def _line_files(folder: str) -> str:
+    return f"{folder.rstrip('/')}/order_detail*.parquet"
+
+
+def streaming_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
+    base = job_output(spark, "streaming_fact_sales", folder)
+    src = load_sources(spark, folder, with_replies=False)
+    query = fact_stream.start_fact_stream(spark, src, _line_files(folder), f"{base}/fact",
+                                          f"{base}/checkpoint")
+    query.awaitTermination()
+    return fact_stream.read_fact(spark, f"{base}/fact")
+
+
+def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    base = job_output(spark, "streaming_daily_revenue", folder)
+    src = load_sources(spark, folder, with_replies=False)
+    query = fact_stream.start_daily_revenue_stream(spark, src, _line_files(folder),
+                                                   f"{base}/daily", f"{base}/checkpoint")
+    query.awaitTermination()
+    return fact_stream.read_daily_revenue(spark, f"{base}/daily")
+
+
+def table_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.table_preview(fact(spark, folder))

@@ -54,10 +54,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def output_root(spark: SparkSession) -> str:
     """Where jobs without an explicit target write their tables and extracts.
 
-    ``salescope.output.dir`` when set, else a folder beside the session's
+    ``spark.salescope.output.dir`` when set, else a folder beside the session's
     warehouse (the cluster's table store).
     """
-    root = spark.conf.get("salescope.output.dir", None)
+    root = spark.conf.get("spark.salescope.output.dir", None)
     if root:
         return root.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")

@@ -153,3 +153,13 @@ def table_inventory(spark: SparkSession, names: list[str] | None = None, n: int
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.orderBy("table_name")
+
+
+INGEST_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count FROM {name}"
+    for name in SOURCE_SCHEMAS)
+
+TABLE_INVENTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS row_count, "
+    f"CAST({len(schema.fields)} AS INTEGER) AS column_count FROM {name}"
+    for name, schema in sorted(SOURCE_SCHEMAS.items())) + "\nORDER BY table_name"
