@@ -97,6 +97,7 @@ def read_csv_extract(spark: SparkSession, path: str, schema) -> DataFrame:
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
             .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).option("enforceSchema", True)
+            .option("multiLine", True)
             .schema(schema).csv(path))
 
 
