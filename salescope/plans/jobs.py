@@ -20,6 +20,7 @@ from salescope.plans import daily_run
 from salescope.session import job_output
 from salescope.streaming import fact_stream
 from salescope.sources import load_sources, table_inventory as list_tables, register_sources
+from salescope.sources import validate_sources
 from salescope.sources import ingest_sources as ingest
 
 
@@ -38,7 +39,7 @@ def ingest_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_inventory(spark: SparkSession, folder: str) -> DataFrame:
-    names = register_sources(load_sources(spark, folder))
+    names = register_sources(validate_sources(load_sources(spark, folder)))
     return list_tables(spark, names=names)
 
 
@@ -311,7 +312,7 @@ def daily_sales_run(spark: SparkSession, folder: str) -> DataFrame:
     """
     out_dir = job_output(spark, "daily_sales_run", folder)
     try:
-        return daily_run.daily_sales_run(spark, sources(spark, folder), out_dir)
+        return daily_run.daily_sales_run(spark, validate_sources(sources(spark, folder)), out_dir)
     except kpi.GateFailure:
         logged = spark.read.parquet(f"{out_dir}/pipeline_run_log")
         latest = logged.agg(F.max("run_ts")).scalar()

@@ -8,6 +8,7 @@ from salescope.sources.tables import (
     read_table,
     register_sources,
     table_inventory,
+    validate_sources,
 )
 
 __all__ = [
@@ -18,4 +19,5 @@ __all__ = [
     "read_table",
     "register_sources",
     "table_inventory",
+    "validate_sources",
 ]

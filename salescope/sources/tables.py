@@ -10,7 +10,7 @@ is the job of the quality checks, not of ingestion.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
+from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,26 +24,39 @@ class SourceError(ValueError):
     """A source table is missing or does not fit its declared schema."""
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The seven source tables of a daily run, as DataFrames."""
+    """The seven source tables of a daily run, as DataFrames.
 
-    order_header: DataFrame
-    order_detail: DataFrame
-    product: DataFrame
-    product_subcategory: DataFrame
-    product_category: DataFrame
-    sales_territory: DataFrame
-    classify_reply: DataFrame | None = None
+    Tables are given directly, or read on first use by ``loader(name)``, so a
+    job touching two tables never opens the other five.
+    """
+
+    NAMES = tuple(SOURCE_SCHEMAS)
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **tables: DataFrame | None):
+        unknown = set(tables) - set(self.NAMES)
+        if unknown:
+            raise TypeError(f"unknown source tables: {sorted(unknown)}")
+        self._tables = {k: v for k, v in tables.items() if v is not None}
+        self._loader = loader
+
+    def __getattr__(self, name: str) -> DataFrame | None:
+        if name.startswith("_") or name not in self.NAMES:
+            raise AttributeError(name)
+        if name not in self._tables:
+            if self._loader is None:
+                return None
+            self._tables[name] = self._loader(name)
+        return self._tables[name]
 
     def items(self) -> list[tuple[str, DataFrame]]:
-        return [(f.name, getattr(self, f.name)) for f in fields(self)
-                if getattr(self, f.name) is not None]
+        """Every available table, loading those not yet read."""
+        return [(name, getattr(self, name)) for name in self.NAMES
+                if getattr(self, name) is not None]
 
     def replace(self, **tables: DataFrame) -> "Sources":
-        current = {f.name: getattr(self, f.name) for f in fields(self)}
-        current.update(tables)
-        return Sources(**current)
+        merged = Sources(self._loader, **{**self._tables, **tables})
+        return merged
 
 
 def _integral_rank(dtype: T.DataType) -> int:
@@ -95,14 +108,23 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, name: str)
 
 
 def load_sources(spark: SparkSession, folder: str, with_replies: bool = True) -> Sources:
-    """Read all source tables from ``folder/<name>.parquet`` under declared schemas."""
+    """The source tables at ``folder/<name>.parquet``, each read on first use under its
+    declared schema (``validate_sources`` reads them all at once)."""
     folder = folder.rstrip("/")
-    tables = {}
-    for name, schema in SOURCE_SCHEMAS.items():
-        if name == "classify_reply" and not with_replies:
-            continue
-        tables[name] = read_table(spark, f"{folder}/{name}.parquet", schema, name)
-    return Sources(**tables)
+    names = [n for n in SOURCE_SCHEMAS if with_replies or n != "classify_reply"]
+
+    def loader(name: str) -> DataFrame | None:
+        if name not in names:
+            return None
+        return read_table(spark, f"{folder}/{name}.parquet", SOURCE_SCHEMAS[name], name)
+
+    return Sources(loader)
+
+
+def validate_sources(sources: Sources) -> Sources:
+    """Read every table now, so a missing or ill-typed table fails before any work."""
+    sources.items()
+    return sources
 
 
 def register_sources(sources: Sources) -> list[str]:
@@ -121,7 +143,7 @@ def ingest_sources(spark: SparkSession, folder: str) -> DataFrame:
     the catalog untouched. Row counts come from one Spark job whose scans read
     only Parquet footers.
     """
-    sources = load_sources(spark, folder)
+    sources = validate_sources(load_sources(spark, folder))
     register_sources(sources)
     counts = [df.agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count")
