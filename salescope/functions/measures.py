@@ -20,11 +20,6 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(as_double(numerator), as_double(denominator))
 
 
-def share(part: Column | str, whole: Column | str) -> Column:
-    """part / whole as double, NULL when whole is 0 or NULL."""
-    return ratio(part, whole)
-
-
 def year_month_index(date_col: Column | str) -> Column:
     """Months since year 0: consecutive calendar months differ by exactly 1."""
     col = F.col(date_col) if isinstance(date_col, str) else date_col

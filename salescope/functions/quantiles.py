@@ -57,7 +57,7 @@ def order_statistics(values: DataFrame, col: str, ranks: Iterable[int],
         passes += 1
         if passes > MAX_PASSES:
             raise RuntimeError("quantile search did not converge")
-        next_round = []
+        next_searches = []
         for lo, hi, offset, inside in open_searches:
             if lo == hi:
                 found.update({k: lo for k in inside})
@@ -82,7 +82,7 @@ def order_statistics(values: DataFrame, col: str, ranks: Iterable[int],
                 elif row["c"] <= max_collect:
                     small.append((row["b"], here, first))
                 else:
-                    next_round.append((row["mn"], row["mx"], first, here))
+                    next_searches.append((row["mn"], row["mx"], first, here))
             if small:
                 chosen = [b for b, _, _ in small]
                 counted = (window.filter(_bucket_of(F.col("x"), lo, hi, buckets).isin(chosen))
@@ -99,7 +99,7 @@ def order_statistics(values: DataFrame, col: str, ranks: Iterable[int],
                             if position <= k < position + row["c"]:
                                 found[k] = row["x"]
                         position += row["c"]
-        open_searches = next_round
+        open_searches = next_searches
     return found
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.classify import submit_with_retries
 from salescope.functions.text import normalized_name
+from salescope.session import shared_dir
 from salescope.sources import Sources
 
 MAX_ATTEMPTS = 3
@@ -64,7 +65,7 @@ def categorize_products(product: DataFrame, client_factory: Callable | None = No
                         replies: DataFrame | None = None, language: str = LANGUAGE,
                         max_attempts: int = MAX_ATTEMPTS, backoff_s: float = BACKOFF_S,
                         sleep: Callable[[float], None] | None = None,
-                        partitions: int | None = None) -> DataFrame:
+                        partitions: int = 16) -> DataFrame:
     """Submit each distinct normalised product name once; record job id or error per product.
 
     ``client_factory()`` returns ``client(content, language, attempt, scripted)
@@ -72,7 +73,8 @@ def categorize_products(product: DataFrame, client_factory: Callable | None = No
     is reused across a partition. With ``replies`` (a table of scripted
     service answers keyed by content and attempt) the answers are attached to
     each content by a join and replayed instead, without waiting between
-    attempts. Contents are deduplicated before submission, so equal names get
+    attempts. At most ``partitions`` tasks call the service concurrently.
+    Contents are deduplicated before submission, so equal names get
     equal results and each (content, attempt) is submitted once; the result
     is checkpointed to the shared folder, so later actions never resubmit.
     """
@@ -91,8 +93,9 @@ def categorize_products(product: DataFrame, client_factory: Callable | None = No
     if client_factory is None:
         raise ValueError("categorize_products needs a client_factory or scripted replies")
     sleep = sleep or time.sleep
-    if partitions:
-        distinct = distinct.repartition(partitions, "content")
+    # At most ``partitions`` tasks call the service at once.
+    distinct = distinct.repartition(partitions, "content")
+    shared_dir(product.sparkSession)
     results = distinct.mapInPandas(
         _classify_partitions(client_factory, language, max_attempts, backoff_s, sleep),
         RESULT_SCHEMA)

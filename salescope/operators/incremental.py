@@ -22,7 +22,7 @@ from salescope.operators.marts import (
     enrich_lines,
     header_keys,
 )
-from salescope.schemas import FACT_COLUMNS, ORDER_DETAIL
+from salescope.schemas import ORDER_DETAIL
 from salescope.sources import Sources
 
 REASONS = ["missing_header", "null_line_total", "null_order_qty", "nonpositive_order_qty"]

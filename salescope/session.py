@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job of this library relies on: ANSI arithmetic, adaptive
@@ -46,11 +44,6 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, run-unique folder path under the shared checkpoint folder."""
-    return f"{shared_dir(spark).rstrip('/')}/salescope/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def output_root(spark: SparkSession) -> str:
     """Where jobs without an explicit target write their tables and extracts.
 
