@@ -5,6 +5,10 @@ after a wait, up to ``max_attempts`` submissions in all. Any other non-200
 status, a missing reply, or a 200 reply without a non-empty "job_id" ends
 the submission with an error; nothing raises, so one bad product never
 fails the whole job.
+
+The functions here run on executors. The module uses only the standard
+library (pandas is imported inside the task), so it can be shipped to the
+executors by value and needs no installed package there.
 """
 
 from __future__ import annotations
@@ -61,3 +65,39 @@ def submit_with_retries(send: Sender, max_attempts: int = 3, backoff_s: float =
             return Outcome(None, attempt, "reply carries no job_id")
         return Outcome(job_id, attempt, None)
     return Outcome(None, max_attempts, "no attempt made")
+
+
+def scripted_client():
+    """A client answering attempt k from the row's scripted replies (attempt, status, body)."""
+
+    def client(content, language, attempt, scripted):
+        for reply in scripted if scripted is not None else ():
+            if reply["attempt"] == attempt:
+                return int(reply["http_status"]), reply["body"]
+        return None
+
+    return client
+
+
+def classify_partitions(client_factory, language: str, max_attempts: int, backoff_s: float,
+                        sleep: Callable[[float], None]):
+    """mapInPandas body: one client per task, one retry loop per distinct content."""
+
+    def run(batches):
+        import pandas as pd
+
+        client = client_factory()
+        for batch in batches:
+            out = []
+            for row in batch.itertuples(index=False):
+                content = row.content
+                scripted = getattr(row, "replies", None)
+
+                def send(attempt: int, content=content, scripted=scripted):
+                    return client(content, language, attempt, scripted)
+
+                result = submit_with_retries(send, max_attempts, backoff_s, sleep)
+                out.append((content, result.job_id, result.attempts, result.error))
+            yield pd.DataFrame(out, columns=["content", "job_id", "attempts", "error"])
+
+    return run

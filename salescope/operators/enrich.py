@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import time
-from typing import Callable, Iterator
+from typing import Callable
 
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.classify import submit_with_retries
+from salescope.functions import classify
 from salescope.functions.text import normalized_name
 from salescope.session import shared_dir
 from salescope.sources import Sources
@@ -27,40 +27,6 @@ def normalize_product_names(product: DataFrame) -> DataFrame:
                           normalized_name("name").alias("normalized_name"))
 
 
-def _classify_partitions(client_factory: Callable, language: str, max_attempts: int,
-                         backoff_s: float, sleep: Callable[[float], None]):
-    """mapInPandas body: one client per task, one retry loop per distinct content."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        client = client_factory()
-        for batch in batches:
-            out = []
-            for row in batch.itertuples(index=False):
-                content = row.content
-                scripted = getattr(row, "replies", None)
-
-                def send(attempt: int, content=content, scripted=scripted):
-                    return client(content, language, attempt, scripted)
-
-                result = submit_with_retries(send, max_attempts, backoff_s, sleep)
-                out.append((content, result.job_id, result.attempts, result.error))
-            yield pd.DataFrame(out, columns=["content", "job_id", "attempts", "error"])
-
-    return run
-
-
-def _scripted_client():
-    """Answers attempt k from the row's scripted replies (attempt, status, body)."""
-
-    def client(content, language, attempt, scripted):
-        for reply in scripted if scripted is not None else ():
-            if reply["attempt"] == attempt:
-                return int(reply["http_status"]), reply["body"]
-        return None
-
-    return client
-
-
 def categorize_products(product: DataFrame, client_factory: Callable | None = None,
                         replies: DataFrame | None = None, language: str = LANGUAGE,
                         max_attempts: int = MAX_ATTEMPTS, backoff_s: float = BACKOFF_S,
@@ -88,7 +54,7 @@ def categorize_products(product: DataFrame, client_factory: Callable | None = No
                    .agg(F.collect_list(F.struct("attempt", "http_status", "body"))
                         .alias("replies")))
         distinct = distinct.join(answers, "content", "left")
-        client_factory = client_factory or _scripted_client
+        client_factory = client_factory or classify.scripted_client
         sleep = sleep or (lambda s: None)
     if client_factory is None:
         raise ValueError("categorize_products needs a client_factory or scripted replies")
@@ -96,8 +62,10 @@ def categorize_products(product: DataFrame, client_factory: Callable | None = No
     # At most ``partitions`` tasks call the service at once.
     distinct = distinct.repartition(partitions, "content")
     shared_dir(product.sparkSession)
+    # Executors run the retry loop from the classify module, shipped by value.
+    cloudpickle.register_pickle_by_value(classify)
     results = distinct.mapInPandas(
-        _classify_partitions(client_factory, language, max_attempts, backoff_s, sleep),
+        classify.classify_partitions(client_factory, language, max_attempts, backoff_s, sleep),
         RESULT_SCHEMA)
     results = results.checkpoint(eager=True)
     return contents.join(results, "content", "left").select(
