@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -185,3 +185,82 @@ LEFT JOIN product_category c ON s.category_id = c.category_id
 LEFT JOIN sales_territory t ON h.territory_id = t.territory_id
 WHERE v.line_total IS NOT NULL AND v.order_qty > 0
 """
+
+
+# Lag buckets in days between an order's date and a line's last write:
+# (label, lowest day, highest day), open-ended where None.
+LAG_BUCKETS = [
+    ("before order", None, -1),
+    ("same day", 0, 0),
+    ("1 day", 1, 1),
+    ("2-7 days", 2, 7),
+    ("8-30 days", 8, 30),
+    ("31-90 days", 31, 90),
+    ("91-365 days", 91, 365),
+    ("over a year", 366, None),
+]
+
+
+def late_line_lag(src: Sources) -> DataFrame:
+    """How long after its order date each line was last written, by lag bucket.
+
+    Over order lines with a header: lines, their stored revenue, and the
+    cumulative share of lines written within each bucket's upper bound. The
+    daily run must restate at least as many days back as the share it wants
+    to catch. Buckets without lines are absent.
+    """
+    lag = F.datediff(F.col("modified_date").cast("date"), F.col("order_date").cast("date"))
+    bucket = None
+    for order, (label, low, high) in enumerate(LAG_BUCKETS):
+        condition = F.lit(True)
+        if low is not None:
+            condition = condition & (F.col("lag") >= low)
+        if high is not None:
+            condition = condition & (F.col("lag") <= high)
+        expr = F.struct(F.lit(order).alias("bucket_order"), F.lit(label).alias("lag_bucket"),
+                        F.lit(low).cast("int").alias("min_days"),
+                        F.lit(high).cast("int").alias("max_days"))
+        bucket = F.when(condition, expr) if bucket is None else bucket.when(condition, expr)
+    lines = src.order_detail.select("order_id", "modified_date", "line_total").join(
+        src.order_header.select("order_id", "order_date"), "order_id")
+    grouped = (lines.withColumn("lag", lag).filter(F.col("lag").isNotNull())
+               .groupBy(bucket.alias("b"))
+               .agg(F.count(F.lit(1)).alias("lines"), F.sum("line_total").alias("revenue"),
+                    F.min("lag").alias("shortest"), F.max("lag").alias("longest")))
+    # One row per lag bucket (eight at most): the running share window is tiny.
+    running = F.sum("lines").over(Window.orderBy("b.bucket_order").rowsBetween(
+        Window.unboundedPreceding, 0))
+    whole = F.sum("lines").over(Window.partitionBy())
+    return grouped.select(
+        F.col("b.bucket_order").cast("int").alias("bucket_order"), "b.lag_bucket",
+        "b.min_days", "b.max_days", "lines", "revenue",
+        F.col("shortest").cast("int").alias("shortest_days"),
+        F.col("longest").cast("int").alias("longest_days"),
+        F.try_divide(running.cast("double"), whole.cast("double")).alias("cumulative_share"),
+    ).orderBy("bucket_order")
+
+
+LATE_LINE_LAG_SQL = """
+WITH l AS (
+  SELECT CAST(d.modified_date AS DATE) - CAST(h.order_date AS DATE) AS lag, d.line_total
+  FROM order_detail d JOIN order_header h ON h.order_id = d.order_id),
+b AS (
+  SELECT CASE WHEN lag <= -1 THEN 0 WHEN lag = 0 THEN 1 WHEN lag = 1 THEN 2
+              WHEN lag <= 7 THEN 3 WHEN lag <= 30 THEN 4 WHEN lag <= 90 THEN 5
+              WHEN lag <= 365 THEN 6 ELSE 7 END AS bucket_order, lag, line_total
+  FROM l WHERE lag IS NOT NULL),
+g AS (
+  SELECT bucket_order, COUNT(*) AS lines, SUM(line_total) AS revenue,
+         CAST(MIN(lag) AS INTEGER) AS shortest_days, CAST(MAX(lag) AS INTEGER) AS longest_days
+  FROM b GROUP BY bucket_order),
+names(bucket_order, lag_bucket, min_days, max_days) AS (VALUES
+  (0, 'before order', NULL, -1), (1, 'same day', 0, 0), (2, '1 day', 1, 1),
+  (3, '2-7 days', 2, 7), (4, '8-30 days', 8, 30), (5, '31-90 days', 31, 90),
+  (6, '91-365 days', 91, 365), (7, 'over a year', 366, NULL))
+SELECT g.bucket_order, n.lag_bucket, CAST(n.min_days AS INTEGER) AS min_days,
+       CAST(n.max_days AS INTEGER) AS max_days, g.lines, g.revenue, g.shortest_days,
+       g.longest_days,
+       CAST(SUM(g.lines) OVER (ORDER BY g.bucket_order) AS DOUBLE)
+         / SUM(g.lines) OVER () AS cumulative_share
+FROM g JOIN names n ON n.bucket_order = g.bucket_order ORDER BY g.bucket_order
+"""

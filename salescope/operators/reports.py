@@ -266,3 +266,63 @@ SELECT *, CAST(RANK() OVER (PARTITION BY product_category ORDER BY revenue DESC)
             AS category_rank
 FROM p
 """)
+
+
+# List-price bands of a product: (label, lowest price, price the band stops below).
+PRICE_BANDS = [
+    ("under 25", None, 25),
+    ("25-100", 25, 100),
+    ("100-500", 100, 500),
+    ("500-1500", 500, 1500),
+    ("1500 and over", 1500, None),
+]
+
+
+def category_price_bands(fact: DataFrame, product: DataFrame) -> DataFrame:
+    """Revenue, units, lines and products per category and list-price band.
+
+    Shows which price points carry each category. The band comes from the
+    catalogue's list price (the lowest, should a product id repeat), joined by
+    product_id (a catalogue-sized lookup,
+    broadcast behind a row-count check); lines of unknown products form a
+    NULL band.
+    """
+    from salescope.functions.joins import broadcast_if_bounded
+
+    band = None
+    for order, (label, low, high) in enumerate(PRICE_BANDS):
+        condition = F.lit(True)
+        if low is not None:
+            condition = condition & (F.col("list_price") >= low)
+        if high is not None:
+            condition = condition & (F.col("list_price") < high)
+        expr = F.struct(F.lit(order).alias("band_order"), F.lit(label).alias("price_band"))
+        band = F.when(condition, expr) if band is None else band.when(condition, expr)
+    prices = broadcast_if_bounded(product.groupBy("product_id").agg(
+        F.min("list_price").alias("list_price")))
+    banded = fact.join(prices, "product_id", "left").withColumn("b", band)
+    return (banded.groupBy("product_category", F.col("b.band_order").alias("band_order"),
+                           F.col("b.price_band").alias("price_band"))
+            .agg(F.count_distinct("product_id").alias("products"),
+                 F.count(F.lit(1)).alias("lines"),
+                 F.sum("order_qty").cast("bigint").alias("units"),
+                 F.sum("revenue").alias("revenue"))
+            .select("product_category", F.col("band_order").cast("int").alias("band_order"),
+                    "price_band", "products", "lines", "units", "revenue")
+            .orderBy(F.asc_nulls_first("product_category"), F.asc_nulls_first("band_order")))
+
+
+CATEGORY_PRICE_BANDS_SQL = over_fact("""
+, p AS (SELECT product_id, MIN(list_price) AS list_price FROM product GROUP BY product_id),
+b AS (
+  SELECT f.*, CASE WHEN p.list_price < 25 THEN 0 WHEN p.list_price < 100 THEN 1
+                   WHEN p.list_price < 500 THEN 2 WHEN p.list_price < 1500 THEN 3
+                   WHEN p.list_price >= 1500 THEN 4 END AS band_order
+  FROM fact_sales f LEFT JOIN p ON p.product_id = f.product_id)
+SELECT product_category, CAST(band_order AS INTEGER) AS band_order,
+       CASE band_order WHEN 0 THEN 'under 25' WHEN 1 THEN '25-100' WHEN 2 THEN '100-500'
+                       WHEN 3 THEN '500-1500' WHEN 4 THEN '1500 and over' END AS price_band,
+       COUNT(DISTINCT product_id) AS products, COUNT(*) AS lines,
+       CAST(SUM(order_qty) AS BIGINT) AS units, SUM(revenue) AS revenue
+FROM b GROUP BY 1, 2, 3
+""")

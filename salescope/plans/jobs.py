@@ -345,3 +345,14 @@ def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:
     return quality.table_preview(fact(spark, folder))
+
+
+# Added analyses.
+
+def late_line_lag(spark: SparkSession, folder: str) -> DataFrame:
+    return incremental.late_line_lag(sources(spark, folder))
+
+
+def category_price_bands(spark: SparkSession, folder: str) -> DataFrame:
+    src = load_sources(spark, folder, with_replies=False)
+    return reports.category_price_bands(marts.fact_sales(src), src.product)
