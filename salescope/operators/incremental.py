@@ -1,10 +1,10 @@
 """Incremental maintenance of the fact: changed dates, quarantine, line-id upserts.
 
 The upsert store keeps, for every line_id, its latest version (greatest
-modified_date). It is copy-on-write: each merge writes a complete new
-snapshot folder and only then appends a row to a small commit log, so a
-merge that dies midway leaves the last committed snapshot intact and can
-simply be rerun. Readers always see the newest committed snapshot.
+modified_date), in line-id buckets. It is copy-on-write per bucket: a merge
+writes new versions of the buckets its batch touches and only then appends
+a row to a small commit log, so a merge that dies midway leaves the last
+committed state intact and can simply be rerun.
 """
 
 from __future__ import annotations
@@ -81,12 +81,29 @@ def accepted_from(target: str, spark: SparkSession) -> DataFrame:
 
 
 class LineStore:
-    """Latest version of every order line, kept under ``path``."""
+    """Latest version of every order line, kept under ``path``.
+
+    Lines live in ``buckets`` partitions, bucket = (line_id div ``chunk``)
+    mod ``buckets``: ids issued close together share a bucket, so a batch of
+    new lines touches few buckets, while scattered ids still spread over at
+    most ``buckets``. A merge rewrites only the buckets its batch touches,
+    into a new version folder, and then appends one row (version, buckets)
+    to the commit log. The current state of each bucket is its newest
+    committed version; a merge that dies before its commit row leaves the
+    state unchanged and can be rerun. Superseded versions stay on disk as
+    history until an operator removes them.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 256,
+                 chunk: int = 1_000_000):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.log_path = f"{self.path}/_commits"
+        self.log_path = f"{self.path}/_bucket_commits"
+        self.buckets = buckets
+        self.chunk = chunk
+
+    def bucket_of(self, line_id) -> F.Column:
+        return F.pmod(F.floor(line_id / F.lit(self.chunk)), F.lit(self.buckets)).cast("int")
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -100,12 +117,24 @@ class LineStore:
             return 0
         return commits.agg(F.max("version")).first()[0] or 0
 
-    def versions(self) -> DataFrame:
-        """The latest committed line versions (empty before the first merge)."""
-        version = self.current_version()
-        if version == 0:
+    def bucket_versions(self, only: list[int] | None = None) -> dict[int, int]:
+        """Newest committed version of each bucket (at most ``buckets`` rows)."""
+        commits = self._commits()
+        if commits is None:
+            return {}
+        latest = (commits.select("version", F.explode("buckets").alias("bucket"))
+                  .groupBy("bucket").agg(F.max("version").alias("version")))
+        if only is not None:
+            latest = latest.filter(F.col("bucket").isin(only))
+        return {r["bucket"]: r["version"] for r in latest.collect()}
+
+    def versions(self, only: list[int] | None = None) -> DataFrame:
+        """The latest committed line versions (of the given buckets, or all)."""
+        paths = [f"{self.path}/v={v}/bucket={b}" for b, v in
+                 sorted(self.bucket_versions(only).items())]
+        if not paths:
             return self.spark.createDataFrame([], ORDER_DETAIL)
-        return self.spark.read.schema(ORDER_DETAIL).parquet(f"{self.path}/v={version}")
+        return self.spark.read.schema(ORDER_DETAIL).parquet(*paths)
 
     def merge(self, batch: DataFrame) -> int:
         """Merge a batch of order lines; the latest modified_date per line_id wins.
@@ -113,18 +142,24 @@ class LineStore:
         Versions tied on modified_date are copies, so either may be kept;
         replaying a batch or sending an older version changes nothing. One
         aggregation (``max_by`` per line_id, combined map-side) builds the
-        new snapshot, which is committed only after it is fully written.
+        touched buckets, which are committed only after they are fully written.
         """
-        current = self.current_version()
-        combined = self.versions().unionByName(batch.select(*ORDER_DETAIL_COLUMNS))
+        batch = batch.select(*ORDER_DETAIL_COLUMNS)
+        touched = sorted(r[0] for r in batch.select(self.bucket_of(F.col("line_id")))
+                         .distinct().collect() if r[0] is not None)
+        version = self.current_version() + 1
+        combined = self.versions(touched).unionByName(batch)
         latest = (combined.groupBy("line_id")
                   .agg(F.max_by(F.struct(*ORDER_DETAIL_COLUMNS), "modified_date").alias("v"))
-                  .select("v.*"))
-        version = current + 1
-        latest.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+                  .select("v.*")
+                  .withColumn("bucket", self.bucket_of(F.col("line_id"))))
+        # Group each bucket's rows into few, right-sized files: adaptive execution
+        # coalesces small buckets and splits large ones.
+        latest = latest.hint("rebalance", "bucket")
+        latest.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={version}")
         self.spark.createDataFrame(
-            [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "version int, committed_at timestamp_ntz",
+            [(version, touched, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
+            "version int, buckets array<int>, committed_at timestamp_ntz",
         ).write.mode("append").parquet(self.log_path)
         return version
 

@@ -75,3 +75,18 @@ def test_daily_revenue_stream_takes_late_lines(spark, scratch_dir):
                                                check).awaitTermination()
     assert_same_rows(rows_of_spark(fact_stream.read_daily_revenue(spark, target)),
                      rows_of_spark(kpi.daily_revenue(marts.fact_sales(src))))
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
+    df = lambda rows: spark.createDataFrame(rows, schemas.ORDER_DETAIL)
+    store = incremental.LineStore(spark, f"{scratch_dir}/store", buckets=4, chunk=10)
+    base = detail_rows()  # line ids 11..991: buckets 1, 2, 3 and 3
+    store.merge(df(base))
+    before = store.bucket_versions()
+    later = dt.datetime(2024, 5, 1)
+    store.merge(df([(1, 12, None, 3, 200, D("10"), D("0"), D("30"), later)]))
+    after = store.bucket_versions()
+    changed = {b for b in after if after[b] != before.get(b)}
+    assert changed == {1}
+    got = {r["line_id"]: r["revenue"] for r in store.fact(star(spark)).collect()}
+    assert got[12] == D("30") and got[11] == D("1000")
