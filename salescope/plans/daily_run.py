@@ -2,15 +2,16 @@
 
 Order of work in ``daily_sales_run``:
 
-1. Cleaning checks are computed and reported (logged); they never gate.
-2. The fact is built once and persisted; the KPI snapshot (one row) and its
-   four gates are computed from it, together with the freshness warning.
-   No write happens before the gates are known.
+1. The fact is built once and persisted. Cleaning checks (reported, never
+   gating), the KPI snapshot (one row) and the freshness warning are
+   computed as concurrent jobs; the four gates are evaluated on the
+   snapshot. No write happens before the gates are known.
 3. A failed gate writes a ``FAILED`` run-log row naming the gate and
    raises ``GateFailure``: no KPI row, marts and extracts stay as they were.
 4. Otherwise the marts are published as named tables (replacing earlier
-   versions), one KPI row is appended to the history, the three CSV extracts
-   are overwritten, and a ``SUCCESS`` row is appended to the run log. A
+   versions, three concurrent writes), one KPI row is appended to the
+   history, the three CSV extracts are overwritten (three concurrent
+   writes), and a ``SUCCESS`` row is appended to the run log. A
    failure after the KPI append logs ``FAILED`` and re-raises; the KPI row
    stays, as in a plain append.
 """
@@ -19,6 +20,8 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
+from typing import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -38,6 +41,17 @@ EXTRACT_NAMES = {"fact_sales": "vw_fact_sales.csv", "dim_product": "vw_dim_produ
 BOM = "﻿"
 
 
+def run_concurrently(tasks: list[Callable[[], object]], workers: int = 4) -> list[object]:
+    """Run independent Spark actions as concurrent jobs; results in task order.
+
+    The first failure is raised after every task has finished, so no write
+    is left running in the background.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+    return [future.result() for future in futures]
+
+
 def build_marts(src: Sources, fact: DataFrame | None = None) -> dict[str, DataFrame]:
     return {"fact_sales": fact if fact is not None else marts.fact_sales(src),
             "dim_product": marts.dim_product(src),
@@ -51,13 +65,19 @@ def publish_marts(spark: SparkSession, built: dict[str, DataFrame], root: str,
     Returns one row per mart with the row count of the persisted table,
     read from the table itself.
     """
-    rows = []
-    for name, df in built.items():
+    def publish(name: str, df: DataFrame) -> Callable[[], str]:
         table = f"{database}.{name}" if database else name
-        df.write.mode("overwrite").format("parquet").option("path", f"{root}/{name}") \
-            .saveAsTable(table)
-        rows.append(spark.table(table).agg(F.count(F.lit(1)).alias("row_count"))
-                    .select(F.lit(name).alias("mart"), "row_count"))
+
+        def write() -> str:
+            df.write.mode("overwrite").format("parquet").option("path", f"{root}/{name}") \
+                .saveAsTable(table)
+            return table
+        return write
+
+    tables = run_concurrently([publish(name, df) for name, df in built.items()])
+    rows = [spark.table(table).agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.lit(name).alias("mart"), "row_count")
+            for name, table in zip(built, tables)]
     out = rows[0]
     for part in rows[1:]:
         out = out.unionByName(part)
@@ -87,8 +107,10 @@ def write_csv_extract(df: DataFrame, path: str) -> int:
 
 def export_mart_extracts(spark: SparkSession, built: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write one CSV extract per mart; one row per extract with its data rows."""
-    counts = [(EXTRACT_NAMES[name], write_csv_extract(df, f"{out_dir}/{EXTRACT_NAMES[name]}"))
-              for name, df in built.items()]
+    def export(name: str, df: DataFrame) -> Callable[[], tuple[str, int]]:
+        return lambda: (EXTRACT_NAMES[name], write_csv_extract(df, f"{out_dir}/{EXTRACT_NAMES[name]}"))
+
+    counts = run_concurrently([export(name, df) for name, df in built.items()])
     return spark.createDataFrame(counts, "extract string, row_count bigint")
 
 
@@ -136,16 +158,20 @@ def daily_sales_run(spark: SparkSession, src: Sources, out_dir: str,
     out_dir = out_dir.rstrip("/")
     run_log = f"{out_dir}/pipeline_run_log"
 
-    checks = quality.cleaning_checks(src).collect()
-    for check in checks:
-        log.info("cleaning check %s: %s", check["check"], check["flagged"])
-
     fact = marts.fact_sales(src).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        snapshot = snapshot_row(fact, threshold)
+        # Read-only work first, as concurrent jobs: checks, snapshot, freshness.
+        checks, snapshot, freshness = run_concurrently([
+            lambda: quality.cleaning_checks(src).collect(),
+            lambda: snapshot_row(fact, threshold),
+            lambda: kpi.freshness_check(fact, as_of).collect(),
+        ])
+        for check in checks:
+            log.info("cleaning check %s: %s", check["check"], check["flagged"])
+        kpi.warn_if_stale(spark.createDataFrame(freshness, "latest_order_date date, as_of date, "
+                                                "age_days int, stale boolean"))
         snapshot_df = spark.createDataFrame([tuple(snapshot)], KPI_SNAPSHOT)
         gates = kpi.validation_gates(snapshot_df)
-        kpi.warn_if_stale(kpi.freshness_check(fact, as_of))
         try:
             kpi.check_gates(gates)
         except kpi.GateFailure as failure:
