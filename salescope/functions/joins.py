@@ -19,3 +19,15 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -
     """
     size = df.limit(max_rows + 1).count()
     return F.broadcast(df) if size <= max_rows else df
+
+
+def broadcast_all_if_bounded(frames: list[DataFrame],
+                             max_rows: int = LOOKUP_BROADCAST_ROWS) -> list[DataFrame]:
+    """``broadcast_if_bounded`` for several lookups, proving every bound in one Spark job."""
+    counts = None
+    for i, df in enumerate(frames):
+        part = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(
+            F.lit(i).alias("i"), "n")
+        counts = part if counts is None else counts.unionByName(part)
+    sizes = {row["i"]: row["n"] for row in counts.collect()}
+    return [F.broadcast(df) if sizes[i] <= max_rows else df for i, df in enumerate(frames)]

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.functions.joins import broadcast_if_bounded
+from salescope.functions.joins import broadcast_all_if_bounded, broadcast_if_bounded
 from salescope.schemas import FACT_COLUMNS
 from salescope.sources import Sources
 
@@ -54,8 +54,8 @@ def header_keys(header: DataFrame) -> DataFrame:
 
 def enrich_lines(lines: DataFrame, src: Sources, extra: list[str] | None = None) -> DataFrame:
     """Join header-joined lines to the product and territory lookups; fact column order."""
-    products = broadcast_if_bounded(product_category_lookup(src))
-    territories = broadcast_if_bounded(territory_lookup(src))
+    products, territories = broadcast_all_if_bounded(
+        [product_category_lookup(src), territory_lookup(src)])
     return (lines
             .join(products, "product_id", "left")
             .join(territories, "territory_id", "left")
