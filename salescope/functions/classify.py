@@ -2,8 +2,8 @@
 
 A submission is retried only when the service answers 429 (rate limited),
 after a wait, up to ``max_attempts`` submissions in all. Any other non-200
-status, a missing reply, or a 200 reply without a non-empty "job_id" ends
-the submission with an error; nothing raises, so one bad product never
+status, a missing reply, a failed request, or a 200 reply without a
+non-empty "job_id" ends the submission with an error; nothing raises, so one bad product never
 fails the whole job.
 
 The functions here run on executors. The module uses only the standard
@@ -49,7 +49,10 @@ def submit_with_retries(send: Sender, max_attempts: int = 3, backoff_s: float =
                         sleep: Callable[[float], None] = lambda s: None) -> Outcome:
     """Submit until success, a non-retryable answer, or ``max_attempts`` submissions."""
     for attempt in range(1, max_attempts + 1):
-        reply = send(attempt)
+        try:
+            reply = send(attempt)
+        except Exception as error:
+            return Outcome(None, attempt, f"request failed: {type(error).__name__}: {error}")
         if reply is None:
             return Outcome(None, attempt, "no reply from service")
         status, body = reply

@@ -39,6 +39,14 @@ def test_errors_are_recorded_not_raised(replies, attempts):
     assert out.job_id is None and out.attempts == attempts and out.error
 
 
+def test_a_failed_request_is_recorded():
+    def send(attempt):
+        raise ConnectionError("connection reset")
+
+    out = submit_with_retries(send, 3)
+    assert out.job_id is None and out.attempts == 1 and "ConnectionError" in out.error
+
+
 def test_normalized_names(spark):
     # Made-up names: case, padding, a no-break space, an accent and a NULL.
     rows = [(1, "Road RACER"), (2, "road racer"), (3, "  Solvé X "), (4, None)]

@@ -90,3 +90,19 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
     assert changed == {1}
     got = {r["line_id"]: r["revenue"] for r in store.fact(star(spark)).collect()}
     assert got[12] == D("30") and got[11] == D("1000")
+
+
+def test_upsert_stream_matches_batch_merge(spark, scratch_dir):
+    base, late = versions()
+    src = star(spark)
+    landing, store_path, check = (f"{scratch_dir}/{n}" for n in ("in", "store", "ck"))
+    # The corrections arrive first, the original lines after them.
+    for i, part in enumerate([late, base]):
+        _write_batch(spark, part, landing, f"batch{i}")
+        fact_stream.start_upsert_stream(spark, src, f"{landing}/*", store_path,
+                                        check).awaitTermination()
+    got = incremental.LineStore(spark, store_path).fact(src)
+    want = incremental.upsert_fact_lines(
+        src.replace(order_detail=spark.createDataFrame(base + late, schemas.ORDER_DETAIL)),
+        f"{scratch_dir}/batch_store")
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
