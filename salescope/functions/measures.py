@@ -8,6 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Type of a money total: what summing decimal(18,4) line amounts gives.
+MONEY_TOTAL = T.DecimalType(28, 4)
+
+
+def money_total(column: Column | str) -> Column:
+    """Sum of money already summed once (e.g. order totals), kept as a line-level total's type.
+
+    Re-summing partial sums widens the decimal type; the total itself is the
+    same exact value a direct sum of the lines gives, and fits the same type.
+    """
+    col = F.col(column) if isinstance(column, str) else column
+    return F.sum(col).cast(MONEY_TOTAL)
 
 
 def as_double(column: Column | str) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.measures import ratio, year_month_index
+from salescope.functions.measures import money_total, ratio, year_month_index
 from salescope.operators.marts import over_fact
 
 
@@ -53,7 +53,7 @@ def repeat_purchases(fact: DataFrame) -> DataFrame:
     per_customer = _known_customers(fact).groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("orders_placed"), F.sum("revenue").alias("revenue"))
     by_count = per_customer.groupBy("orders_placed").agg(
-        F.count(F.lit(1)).alias("customers"), F.sum("revenue").alias("revenue"))
+        F.count(F.lit(1)).alias("customers"), money_total("revenue").alias("revenue"))
     # One row per distinct order count: a handful of rows, so a global window is cheap.
     all_customers = F.sum("customers").over(Window.partitionBy())
     return by_count.select(
@@ -74,7 +74,7 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
     cohort = F.min("ym").over(Window.partitionBy("customer_id"))
     tagged = monthly.withColumn("cohort_ym", cohort)
     activity = tagged.groupBy("cohort_ym", (F.col("ym") - F.col("cohort_ym")).alias("month_offset")) \
-        .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").alias("revenue"))
+        .agg(F.count(F.lit(1)).alias("active_customers"), money_total("revenue").alias("revenue"))
     sizes = activity.filter(F.col("month_offset") == 0).select(
         "cohort_ym", F.col("active_customers").alias("cohort_customers"))
     return (activity.join(sizes, "cohort_ym")

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.measures import as_double, ratio
+from salescope.functions.measures import as_double, money_total, ratio
 from salescope.operators.marts import over_fact
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def base_kpi(fact: DataFrame) -> DataFrame:
         F.coalesce(F.sum("lines"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.coalesce(F.sum("null_lines"), F.lit(0)).cast("bigint").alias("null_revenue_rows"),
         F.count_distinct("order_id").alias("distinct_orders"),
-        F.sum("revenue").alias("total_revenue"),
+        money_total("revenue").alias("total_revenue"),
         F.count_distinct("customer_id").alias("customer_count"),
         F.max("latest").alias("latest_order_date"))
     return kpi.select("total_rows", "null_revenue_rows", "distinct_orders", "total_revenue",

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.measures import as_double, ratio
+from salescope.functions.measures import as_double, money_total, ratio
 from salescope.operators.marts import over_fact
 
 
@@ -25,7 +25,7 @@ def order_grain(fact: DataFrame, keys: list[str]) -> DataFrame:
 def revenue_by(fact: DataFrame, keys: list[str], revenue_name: str = "revenue",
                customers: bool = True) -> DataFrame:
     """Revenue, distinct orders and (optionally) distinct customers per key tuple."""
-    aggs = [F.sum("revenue").alias(revenue_name), F.count_distinct("order_id").alias("orders")]
+    aggs = [money_total("revenue").alias(revenue_name), F.count_distinct("order_id").alias("orders")]
     if customers:
         aggs.append(F.count_distinct("customer_id").alias("customers"))
     return order_grain(fact, keys).groupBy(*keys).agg(*aggs)

@@ -70,3 +70,22 @@ def test_results_do_not_depend_on_partitioning(spark, query):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert_same_rows(results[1], results[0])
     assert_same_rows(results[2], results[0])
+
+
+TOTALS = {
+    "category_performance": "total_revenue", "territory_performance": "total_revenue",
+    "category_share": "total_revenue", "revenue_trends": "monthly_revenue",
+    "regional_trends": "monthly_revenue", "monthly_category_revenue": "revenue",
+    "territory_category_revenue": "revenue", "quarterly_seasonality": "revenue",
+    "monthly_seasonality": "revenue", "monthly_growth": "monthly_revenue",
+    "repeat_purchases": "revenue", "customer_cohort_retention": "revenue",
+    "base_kpi": "total_revenue", "daily_revenue": "daily_revenue", "order_totals": "revenue",
+    "customer_revenue_summary": "revenue", "top_customers": "revenue",
+    "product_revenue_ranking": "revenue", "unmapped_products": "revenue",
+}
+
+
+@pytest.mark.parametrize("query,column", sorted(TOTALS.items()))
+def test_money_totals_keep_the_total_type(spark, query, column):
+    df = getattr(jobs, query)(spark, data("sf0.001"))
+    assert df.schema[column].dataType.simpleString() == "decimal(28,4)"
