@@ -78,13 +78,15 @@ def predict_missing_category(src: Sources, num_features: int = 1 << 12,
     """Learn category from product text and attributes; predict it where it does not resolve.
 
     Training rows are catalogue products whose category name resolves;
-    features are hashed word and word-pair counts of the normalised name,
-    colour, class and style codes, and log list price. A multinomial logistic
-    regression is fitted with Spark ML. Returns every product whose category
-    does not resolve with its predicted category and the model's confidence.
+    features are TF-IDF weights of hashed words and word pairs of the
+    normalised name, colour, class and style codes, plus log list price. A
+    multinomial naive Bayes model is fitted with Spark ML (one aggregation
+    pass, so training cost grows linearly with the catalogue). Returns every
+    product whose category does not resolve with its predicted category and
+    the model's confidence.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import (HashingTF, IDF, IndexToString, NGram, RegexTokenizer,
                                     StringIndexer, VectorAssembler)
     from pyspark.ml.functions import vector_to_array
@@ -112,8 +114,7 @@ def predict_missing_category(src: Sources, num_features: int = 1 << 12,
     idf_pairs = IDF(inputCol="tf_pairs", outputCol="idf_pairs")
     assemble = VectorAssembler(inputCols=["idf_words", "idf_pairs", "log_price"],
                                outputCol="features", handleInvalid="keep")
-    model_stage = LogisticRegression(maxIter=100, regParam=0.01, elasticNetParam=0.0,
-                                     family="multinomial")
+    model_stage = NaiveBayes(modelType="multinomial", smoothing=0.5)
     pipeline = Pipeline(stages=[label, tokens, pairs, tf_words, tf_pairs, idf_words, idf_pairs,
                                 assemble, model_stage])
     model = pipeline.fit(labeled)
