@@ -3,7 +3,9 @@
 from salescope.sources.tables import (
     SourceError,
     Sources,
+    conform,
     ingest_sources,
+    load_catalog_sources,
     load_sources,
     read_table,
     register_sources,
@@ -14,7 +16,9 @@ from salescope.sources.tables import (
 __all__ = [
     "SourceError",
     "Sources",
+    "conform",
     "ingest_sources",
+    "load_catalog_sources",
     "load_sources",
     "read_table",
     "register_sources",

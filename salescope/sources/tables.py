@@ -84,12 +84,8 @@ def readable_as(stored: T.DataType, declared: T.DataType) -> bool:
     return False
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, name: str) -> DataFrame:
-    """Read one Parquet table and project it to its declared schema."""
-    try:
-        raw = spark.read.parquet(path)
-    except AnalysisException as exc:
-        raise SourceError(f"source table {name!r} cannot be read at {path}: {exc}") from exc
+def conform(raw: DataFrame, schema: T.StructType, name: str) -> DataFrame:
+    """Project a table to its declared columns and types, or fail naming the problem."""
     stored = {f.name.lower(): f for f in raw.schema.fields}
     columns = []
     for field in schema.fields:
@@ -107,6 +103,33 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, name: str)
     return raw.select(*columns)
 
 
+def read_table(spark: SparkSession, path: str, schema: T.StructType, name: str) -> DataFrame:
+    """Read one Parquet table and project it to its declared schema."""
+    try:
+        raw = spark.read.parquet(path)
+    except AnalysisException as exc:
+        raise SourceError(f"source table {name!r} cannot be read at {path}: {exc}") from exc
+    return conform(raw, schema, name)
+
+
+def load_catalog_sources(spark: SparkSession, database: str | None = None) -> Sources:
+    """The source tables from the session catalog (tables or views named as the sources).
+
+    Each is conformed to its declared schema on first use, like Parquet files.
+    """
+    def loader(name: str) -> DataFrame | None:
+        qualified = f"{database}.{name}" if database else name
+        try:
+            raw = spark.table(qualified)
+        except AnalysisException as exc:
+            if name == "classify_reply":
+                return None
+            raise SourceError(f"source table {qualified!r} is not in the catalog") from exc
+        return conform(raw, SOURCE_SCHEMAS[name], name)
+
+    return Sources(loader)
+
+
 def load_sources(spark: SparkSession, folder: str, with_replies: bool = True) -> Sources:
     """The source tables at ``folder/<name>.parquet``, each read on first use under its
     declared schema (``validate_sources`` reads them all at once)."""
