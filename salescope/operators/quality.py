@@ -55,9 +55,10 @@ def invalid_revenue(src: Sources) -> DataFrame:
     return src.order_detail.agg(_count_where(bad).alias("invalid_revenue_rows"))
 
 
-def _category_of_lines(src: Sources) -> DataFrame:
+def _lines_with_category(src: Sources, columns: list[str]) -> DataFrame:
+    """Raw order lines (the given columns) with their resolved category name or NULL."""
     lookup = broadcast_if_bounded(product_category_lookup(src).select("product_id", "product_category"))
-    return src.order_detail.select("product_id").join(lookup, "product_id", "left")
+    return src.order_detail.select("product_id", *columns).join(lookup, "product_id", "left")
 
 
 def missing_category(src: Sources) -> DataFrame:
@@ -66,7 +67,7 @@ def missing_category(src: Sources) -> DataFrame:
     A break at any link counts, and so does a matched category with a NULL
     name, which an anti-join on the key would miss.
     """
-    return _category_of_lines(src).agg(
+    return _lines_with_category(src, []).agg(
         _count_where(F.col("product_category").isNull()).alias("missing_category_rows"))
 
 
@@ -112,12 +113,6 @@ def unmapped_products(fact: DataFrame) -> DataFrame:
                  F.sum("revenue").alias("revenue")))
 
 
-CHECK_ORDER = [
-    "total_rows", "null_customer_id", "null_product_id", "null_line_total", "null_order_qty",
-    "duplicate_line_ids", "invalid_quantity", "invalid_revenue", "missing_category",
-]
-
-
 def cleaning_checks(src: Sources) -> DataFrame:
     """All cleaning checks as (check, flagged) rows; reported, never gating.
 
@@ -126,7 +121,7 @@ def cleaning_checks(src: Sources) -> DataFrame:
     join. Repeated line ids are counted from a grouping on line_id.
     """
     profile = null_profile(src)
-    lines = _category_of_lines_full(src).agg(
+    lines = _lines_with_category(src, ["order_qty", "line_total", "unit_price"]).agg(
         _count_where(F.col("order_qty") <= 0).alias("invalid_quantity"),
         _count_where((F.col("line_total") <= 0) | (F.col("unit_price") < 0)).alias("invalid_revenue"),
         _count_where(F.col("product_category").isNull()).alias("missing_category"),
@@ -137,12 +132,6 @@ def cleaning_checks(src: Sources) -> DataFrame:
     return out.select("check", F.col("flagged").cast("bigint").alias("flagged"))
 
 
-def _category_of_lines_full(src: Sources) -> DataFrame:
-    lookup = broadcast_if_bounded(product_category_lookup(src).select("product_id", "product_category"))
-    return src.order_detail.select("product_id", "order_qty", "line_total", "unit_price").join(
-        lookup, "product_id", "left")
-
-
 NULL_PROFILE_SQL = """
 SELECT COUNT(*) AS total_rows,
        COUNT(*) FILTER (WHERE h.customer_id IS NULL) AS null_customer_id,
