@@ -63,10 +63,11 @@ def order_statistics(values: DataFrame, col: str, ranks: Iterable[int],
                 found.update({k: lo for k in inside})
                 continue
             window = data.filter((F.col("x") >= lo) & (F.col("x") <= hi))
-            hist = (window.groupBy(_bucket_of(F.col("x"), lo, hi, buckets).alias("b"))
-                    .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("mn"),
-                         F.max("x").alias("mx"))
-                    .orderBy("b").collect())
+            # At most ``buckets`` rows: sorted on the driver, no range-sort job.
+            hist = sorted(window.groupBy(_bucket_of(F.col("x"), lo, hi, buckets).alias("b"))
+                          .agg(F.count(F.lit(1)).alias("c"), F.min("x").alias("mn"),
+                               F.max("x").alias("mx"))
+                          .collect(), key=lambda r: r["b"])
             start = offset
             spans = []
             for row in hist:
@@ -85,9 +86,11 @@ def order_statistics(values: DataFrame, col: str, ranks: Iterable[int],
                     next_searches.append((row["mn"], row["mx"], first, here))
             if small:
                 chosen = [b for b, _, _ in small]
-                counted = (window.filter(_bucket_of(F.col("x"), lo, hi, buckets).isin(chosen))
-                           .groupBy("x").agg(F.count(F.lit(1)).alias("c"))
-                           .orderBy("x").collect())
+                # At most ``max_collect`` values per chosen bucket, sorted on the driver.
+                counted = sorted(window.filter(_bucket_of(F.col("x"), lo, hi, buckets)
+                                               .isin(chosen))
+                                 .groupBy("x").agg(F.count(F.lit(1)).alias("c"))
+                                 .collect(), key=lambda r: r["x"])
                 for b, here, first in small:
                     lo_b = next(r["mn"] for _, _, r in spans if r["b"] == b)
                     hi_b = next(r["mx"] for _, _, r in spans if r["b"] == b)
