@@ -299,3 +299,79 @@ SELECT g.bucket_order, n.lag_bucket, CAST(n.min_days AS INTEGER) AS min_days,
          / SUM(g.lines) OVER () AS cumulative_share
 FROM g JOIN names n ON n.bucket_order = g.bucket_order ORDER BY g.bucket_order
 """
+
+
+def _latest_versions(detail: DataFrame) -> DataFrame:
+    """Latest version of each line_id (greatest modified_date), as line columns."""
+    return (detail.groupBy("line_id")
+            .agg(F.max_by(F.struct(*ORDER_DETAIL_COLUMNS), "modified_date").alias("v"))
+            .select("v.*"))
+
+
+def _revenue_by_date(lines: DataFrame, header: DataFrame, suffix: str) -> DataFrame:
+    accepted = accepted_lines(lines).select("order_id", "line_total")
+    return (accepted.join(header, "order_id")
+            .groupBy("order_date")
+            .agg(F.sum("line_total").alias(f"revenue_{suffix}"),
+                 F.count(F.lit(1)).alias(f"lines_{suffix}")))
+
+
+def restatement_impact(src: Sources, since: dt.datetime | None = None) -> DataFrame:
+    """How late rewrites moved each sales date's revenue since a cut-off.
+
+    Keeps the latest version of every line (as the upsert store does) twice:
+    among versions written up to ``since`` and among all versions. Each set
+    passes the fact's filter and header join; revenue and accepted lines per
+    order date are compared, and only dates whose figures differ are kept.
+    ``since`` defaults to the latest order timestamp among the headers. Both
+    version sets are aggregations by line_id (combined map-side), so a hot
+    line id never lands whole in one task.
+    """
+    cutoff = F.lit(since).cast("timestamp_ntz") if since is not None else \
+        src.order_header.agg(F.max("order_date")).scalar()
+    header = header_keys(src.order_header).select("order_id", "order_date")
+    detail = src.order_detail.select(*ORDER_DETAIL_COLUMNS)
+    then = _revenue_by_date(_latest_versions(detail.filter(F.col("modified_date") <= cutoff)),
+                            header, "at_cutoff")
+    now = _revenue_by_date(_latest_versions(detail), header, "now")
+    both = then.join(now, "order_date", "full")
+    change = F.coalesce("revenue_now", F.lit(0)) - F.coalesce("revenue_at_cutoff", F.lit(0))
+    return (both.select(
+        "order_date", "revenue_at_cutoff", "revenue_now",
+        change.cast("decimal(28,4)").alias("revenue_change"),
+        F.coalesce("lines_at_cutoff", F.lit(0)).alias("lines_at_cutoff"),
+        F.coalesce("lines_now", F.lit(0)).alias("lines_now"))
+        .filter((F.col("revenue_change") != 0) | (F.col("lines_at_cutoff") != F.col("lines_now"))
+                | (F.col("revenue_at_cutoff").isNull() != F.col("revenue_now").isNull()))
+        .orderBy("order_date"))
+
+
+RESTATEMENT_IMPACT_SQL = """
+WITH cut AS (SELECT MAX(order_date) AS t FROM order_header),
+h AS (SELECT order_id, CAST(order_date AS DATE) AS order_date FROM order_header),
+v_now AS (
+  SELECT * FROM (SELECT d.*, ROW_NUMBER() OVER (PARTITION BY line_id
+                 ORDER BY modified_date DESC) AS rn FROM order_detail d) x WHERE rn = 1),
+v_then AS (
+  SELECT * FROM (SELECT d.*, ROW_NUMBER() OVER (PARTITION BY line_id
+                 ORDER BY modified_date DESC) AS rn
+                 FROM order_detail d, cut WHERE d.modified_date <= cut.t) x WHERE rn = 1),
+r_now AS (
+  SELECT h.order_date, SUM(v.line_total) AS revenue_now, COUNT(*) AS lines_now
+  FROM v_now v JOIN h ON h.order_id = v.order_id
+  WHERE v.line_total IS NOT NULL AND v.order_qty > 0 GROUP BY 1),
+r_then AS (
+  SELECT h.order_date, SUM(v.line_total) AS revenue_at_cutoff, COUNT(*) AS lines_at_cutoff
+  FROM v_then v JOIN h ON h.order_id = v.order_id
+  WHERE v.line_total IS NOT NULL AND v.order_qty > 0 GROUP BY 1),
+b AS (
+  SELECT COALESCE(t.order_date, n.order_date) AS order_date, t.revenue_at_cutoff,
+         n.revenue_now,
+         COALESCE(n.revenue_now, 0) - COALESCE(t.revenue_at_cutoff, 0) AS revenue_change,
+         COALESCE(t.lines_at_cutoff, 0) AS lines_at_cutoff, COALESCE(n.lines_now, 0) AS lines_now
+  FROM r_then t FULL JOIN r_now n ON t.order_date = n.order_date)
+SELECT * FROM b
+WHERE revenue_change <> 0 OR lines_at_cutoff <> lines_now
+   OR (revenue_at_cutoff IS NULL) <> (revenue_now IS NULL)
+ORDER BY order_date
+"""

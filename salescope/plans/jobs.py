@@ -423,3 +423,8 @@ def category_price_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, units and products per category and list-price band."""
     src = load_sources(spark, folder, with_replies=False)
     return reports.category_price_bands(marts.fact_sales(src), src.product)
+
+
+def restatement_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales dates whose latest-version revenue changed after the last order time."""
+    return incremental.restatement_impact(sources(spark, folder))
