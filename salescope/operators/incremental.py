@@ -91,7 +91,8 @@ class LineStore:
     to the commit log. The current state of each bucket is its newest
     committed version; a merge that dies before its commit row leaves the
     state unchanged and can be rerun. Superseded versions stay on disk as
-    history until an operator removes them.
+    history until an operator removes them. One writer merges at a time (a
+    daily job or one streaming query); readers may run alongside it.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 256,

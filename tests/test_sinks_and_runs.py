@@ -63,3 +63,12 @@ def test_successful_run_appends_and_exports(spark, scratch_dir):
                                           schemas.FACT_SALES)
     assert fact_csv.count() == 6
     assert spark.read.parquet(f"{scratch_dir}/pipeline_run_log").count() == 2
+
+
+def test_stale_data_warns_but_does_not_fail(spark, scratch_dir, caplog):
+    src = star(spark)
+    with caplog.at_level("WARNING"):
+        row = daily_run.daily_sales_run(spark, src, scratch_dir, dt.datetime(2024, 6, 1),
+                                        dt.date(2024, 6, 1), threshold=0.05).first()
+    assert row["status"] == "SUCCESS"
+    assert any("stale" in message for message in caplog.messages)
