@@ -40,3 +40,42 @@ def test_quantiles_match_numpy(spark, values, probs):
     ranks = list(range(len(values)))
     found = order_statistics(df, "revenue", ranks, buckets=4, max_collect=3)
     assert [found[k] for k in ranks] == sorted(values)
+
+
+KPI_COLUMNS = ["total_rows", "distinct_orders", "total_revenue", "customer_count", "aov",
+               "daily_revenue", "prev_7day_avg", "revenue_ratio", "revenue_drop_flag",
+               "zero_revenue_category_count"]
+
+fact_rows = st.lists(
+    st.tuples(st.integers(1, 6),                       # order id
+              st.sampled_from([1, 2, None]),           # customer
+              st.integers(0, 9),                       # day offset
+              st.sampled_from(["Bikes", "Gear", None]),
+              st.sampled_from(["10", "-10", "0", "3.5", "120"])),
+    min_size=1, max_size=14)
+
+
+@settings(max_examples=4, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=fact_rows)
+def test_backfill_equals_snapshot_cut_at_each_date(spark, rows):
+    import datetime as dt
+    from decimal import Decimal
+
+    from salescope import schemas
+    from salescope.operators import kpi
+
+    start = dt.date(2024, 1, 1)
+    # An order keeps one date and customer, as headers do.
+    first = {}
+    for order, customer, day, _, _ in rows:
+        first.setdefault(order, (customer, day))
+    data = [(order, i, first[order][0], 1, 100, start + dt.timedelta(days=first[order][1]), 1,
+             Decimal(value), Decimal("0"), Decimal(value), "p", category, "t", "g")
+            for i, (order, _, _, category, value) in enumerate(rows)]
+    fact = spark.createDataFrame(data, schemas.FACT_SALES)
+    backfill = {r["as_of_date"]: r for r in kpi.kpi_backfill(fact).collect()}
+    for day, row in backfill.items():
+        snap = kpi.kpi_snapshot(fact.filter(fact.order_date <= day)).first()
+        for column in KPI_COLUMNS:
+            assert row[column] == snap[column], (day, column)
