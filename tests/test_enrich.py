@@ -73,7 +73,7 @@ def test_categorize_submits_each_content_once(spark):
     product = spark.createDataFrame(
         [(1, "Slow"), (2, "slow"), (3, "Fast"), (4, None)], "product_id bigint, name string")
     out = {r["product_id"]: r for r in enrich.categorize_products(
-        product, client_factory=Client, partitions=1).collect()}
+        product, client_factory=Client, partitions=1, sleep=lambda seconds: None).collect()}
     assert out[1]["job_id"] == out[2]["job_id"] == "job-slow" and out[1]["attempts"] == 2
     assert out[4]["content"] == "" and out[3]["attempts"] == 1
     assert out[1]["language"] == "English"
@@ -96,3 +96,28 @@ def test_category_model_held_out_accuracy(spark):
     hits = sum(predicted[i] == labels[i] for i in held_out)
     majority = max(list(labels.values()).count(c) for c in set(labels.values())) / len(labels)
     assert hits / len(held_out) > max(0.5, majority)
+
+
+def test_one_submission_per_distinct_content_and_attempt(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    def factory():
+        import json as json_codec
+
+        def client(content, language, attempt, scripted_replies):
+            calls.add(1)
+            if content.startswith("busy") and attempt < 3:
+                return 429, "{}"
+            return 200, json_codec.dumps({"job_id": f"job-{content}"})
+        return client
+
+    # Made-up products: six rows, four distinct names once lower-cased.
+    product = spark.createDataFrame(
+        [(1, "Busy A"), (2, "busy a"), (3, "Calm"), (4, "CALM"), (5, "busy b"), (6, None)],
+        "product_id bigint, name string")
+    out = enrich.categorize_products(product, client_factory=factory, partitions=3,
+                                     sleep=lambda seconds: None).collect()
+    attempts = {r["content"]: r["attempts"] for r in out}
+    assert attempts == {"busy a": 3, "calm": 1, "busy b": 3, "": 1}
+    assert calls.value == sum(attempts.values())
+    assert all(r["job_id"] and r["error"] is None for r in out)
