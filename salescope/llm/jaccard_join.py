@@ -243,3 +243,27 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD, width: int
         F.coalesce("links", F.lit(0)).cast("long").alias("links"),
         F.when(F.col("n_grams") == 0, True).otherwise(
             (F.col("text_key") == F.col("head_key")) & F.col("doc_id").eqNullSafe(F.col("class_id"))).alias("keeper"))
+
+
+def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with one document of each class of near duplicates; columns stay as they are.
+
+    Of repeated rows of that document one stays. Null and wordless texts stay.
+    """
+    found = similar_documents(docs, **options)
+    keepers = found.where("keeper").groupBy("doc_id", "text_key", "class_id").agg(F.count(F.lit(1)).alias("n"))
+    # Texts are told apart by a raw hash, since one doc_id may stand for several.
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), "text")
+    keyed = rows.mapInArrow(keyer, rows.drop("text").schema.add("key", "long").add("wordless", "boolean"))
+    kept = keyed.join(keepers, keyed.id.eqNullSafe(keepers.doc_id) & (F.col("key") == F.col("text_key"))).select("row", "wordless", "key", "n")
+    single = kept.where("wordless or n = 1").select("row.*")
+    return single.unionByName(kept.where("not wordless and n > 1").groupBy(
+        "key", F.col("row.doc_id").alias("id")).agg(F.first("row").alias("row")).select("row.*"))
+
+
+def keyer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the text by its key and by whether it has no word."""
+    for batch in slices(batches, "text"):
+        words, at = word_hashes(batch.column("text").to_pylist())
+        yield batch.drop_columns(["text"]).append_column("key", pa.array(text_keys(words, at).view(np.int64))).append_column(
+            "wordless", pa.array(np.diff(at) == 0))

@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from salescope.session import shared_dir
 
 
-def prepare_checkpoints(spark: SparkSession) -> None:
-    """Use the folder in ``spark.checkpoint.dir``; a local session without one gets its own."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``; a local session without one gets its own."""
     try:
-        shared_dir(spark)
+        return shared_dir(spark)
     except RuntimeError:
         if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
             raise
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        folder = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(folder)
+        return folder
 
 
 def cut(df: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def cut(df: DataFrame) -> DataFrame:
 
     A lost executor then costs no recomputation of what came before.
     """
-    prepare_checkpoints(df.sparkSession)
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
