@@ -6,10 +6,10 @@ prefix is all that is shuffled. Pairs that share a prefix word pass a length, a
 position and a parity filter, none of which loses a similar pair, before their
 Jaccard similarity is computed.
 
-Hot groups: equal lines are merged first. A word that more lines hold than fit
-in a task is split into blocks that meet in pairs. A line needs only one
-earlier match to go, so it stops looking after a few likely ones; lines for
-which none of these holds are looked up again among all.
+Hot groups: each task sends equal lines once. A word that more lines hold than
+fit in a task is split into blocks that meet in pairs. A line needs only one
+earlier match to go, so it stops looking after a few that are all but sure;
+lines for which none of these holds are looked up again among all.
 """
 
 from __future__ import annotations
@@ -31,34 +31,46 @@ MIN_WORDS = 5
 COUNTERS = 1 << 18
 # Lines with a common prefix word that are compared in one task.
 BLOCK_LINES = 4096
-FIRST_CANDIDATES = 8
+SURE_CANDIDATES = 4
+# Places in the tables that mark lines by key; other lines with the same mark do no harm.
+MARKS = 1 << 22
 LAST = (1 << 63) - 1
 
 
-def line_sets(texts: list[str | None], least: int):
-    """Word sets of all lines with at least ``least`` different words.
+class Lines:
+    """Word sets of all lines of some texts that have at least ``least`` different words.
 
-    Returns the text and line number of each line, the 32-bit word hashes of all
-    lines and their offsets.
+    ``owner`` and ``number`` tell the text and the line number, ``tokens`` are
+    32-bit word hashes, line by line, and ``offsets`` tell where each line begins.
+    With ``order``, a rank for each counter, tokens of rare counters come first.
     """
-    split = [(t or "").split("\n") for t in texts]
-    per_text = np.array([len(s) for s in split], np.int64)
-    owner = np.repeat(np.arange(len(split)), per_text)
-    number = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    words, at = word_hashes([line for s in split for line in s])
-    line = np.repeat(np.arange(len(owner), dtype=np.uint64), np.diff(at))
-    tokens = np.sort((line << np.uint64(32)) | (words >> np.uint64(32)))
-    tokens = tokens[np.concatenate(([True], tokens[1:] != tokens[:-1]))] if len(tokens) else tokens
-    line = (tokens >> np.uint64(32)).astype(np.int64)
-    size = np.bincount(line, minlength=len(owner))
-    kept = size >= least
-    tokens = tokens[kept[line]].astype(np.uint32)
-    return owner[kept], number[kept], tokens, np.concatenate(([0], np.cumsum(size[kept])))
-
-
-def line_keys(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A 64-bit key per word set."""
-    return mix(sum_by(mix(tokens.astype(np.uint64)), offsets)).view(np.int64)
+
+    def __init__(self, texts: list[str | None], least: int, order: np.ndarray | None = None):
+        split = [(t or "").split("\n") for t in texts]
+        per_text = np.array([len(s) for s in split], np.int64)
+        owner = np.repeat(np.arange(len(split)), per_text)
+        number = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+        words, at = word_hashes([line for s in split for line in s])
+        tokens = words >> np.uint64(32)
+        # A key per word set: each different word adds to it once.
+        line = np.repeat(np.arange(len(owner), dtype=np.uint64) << np.uint64(32), np.diff(at))
+        if order is not None:
+            tokens = order[tokens >> np.uint64(14)] << np.uint64(14) | tokens & np.uint64(0x3FFF)
+        tokens = np.sort(line | tokens)
+        tokens = tokens[np.concatenate(([True], tokens[1:] != tokens[:-1]))] if len(tokens) else tokens
+        line = (tokens >> np.uint64(32)).astype(np.int64)
+        size = np.bincount(line, minlength=len(owner))
+        kept = size >= least
+        self.owner, self.number = owner[kept], number[kept]
+        self.tokens = tokens[kept[line]].astype(np.uint32)
+        self.offsets = np.concatenate(([0], np.cumsum(size[kept])))
+
+    def keys(self, places: np.ndarray | None = None) -> np.ndarray:
+        """A 64-bit key per word set; ``places`` undoes the order of the counters."""
+        tokens = self.tokens.astype(np.uint64)
+        if places is not None:
+            tokens = places[tokens >> np.uint64(14)] << np.uint64(14) | tokens & np.uint64(0x3FFF)
+        return mix(sum_by(mix(tokens), self.offsets)).view(np.int64)
 
 
 def surveyor(least: int):
@@ -69,12 +81,12 @@ def surveyor(least: int):
         names = ["doc_id", "line", "line_key", "counter", "n"]
         none = lambda n, kind: pa.nulls(n, kind)
         for batch in slices(batches, "text"):
-            owner, number, tokens, offsets = line_sets(batch.column("text").to_pylist(), least)
-            counts += np.bincount(tokens >> np.uint32(14), minlength=COUNTERS)
-            n = len(owner)
+            lines = Lines(batch.column("text").to_pylist(), least)
+            counts += np.bincount(lines.tokens >> np.uint32(14), minlength=COUNTERS)
+            n = len(lines.owner)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(owner)), pa.array(number, pa.int32()),
-                 pa.array(line_keys(tokens, offsets)), none(n, pa.int32()), none(n, pa.int64())], names)
+                [batch.column("doc_id").take(pa.array(lines.owner)), pa.array(lines.number, pa.int32()),
+                 pa.array(lines.keys()), none(n, pa.int32()), none(n, pa.int64())], names)
         used = np.flatnonzero(counts)
         n = len(used)
         yield pa.RecordBatch.from_arrays(
@@ -84,50 +96,36 @@ def surveyor(least: int):
     return survey
 
 
-def describer(least: int, counts):
-    """Function that returns every line with its words ordered from rare to frequent."""
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank = np.minimum(counts.value, (1 << 32) - 1).astype(np.uint64)
-        for batch in slices(batches, "text"):
-            owner, number, tokens, offsets = line_sets(batch.column("text").to_pylist(), least)
-            keys = line_keys(tokens, offsets)
-            if len(tokens):
-                line = np.repeat(np.arange(len(owner)), np.diff(offsets))
-                frequency = rank[tokens >> np.uint32(14)]
-                tokens = tokens[np.lexsort(((frequency << np.uint64(32)) | tokens, line))]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(owner)), pa.array(number, pa.int32()), pa.array(keys),
-                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens.view(np.int32)))],
-                ["doc_id", "line", "line_key", "words"])
-
-    return describe
-
-
-def poster(threshold: float, counts, block_lines: int):
-    """Function from lines to one row per prefix word (and pair of blocks, for frequent words)."""
+def poster(least: int, threshold: float, counters, block_lines: int, opened=None):
+    """Function from documents to one row per line and prefix word (and pair of blocks, for frequent words)."""
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = counts.value
-        for batch in slices(batches, "words"):
-            words = batch.column("words")
-            tokens = words.flatten().to_numpy().view(np.uint32)
-            size = np.diff(words.offsets.to_numpy()).astype(np.int64)
-            start = np.cumsum(size) - size
+        order, places, count = counters.value
+        first: dict[int, tuple[int, int]] = {}
+        for batch in slices(batches, "text"):
+            lines = Lines(batch.column("text").to_pylist(), least, order)
+            keys = lines.keys(places)
+            docs = batch.column("doc_id").fill_null(LAST).to_numpy()[lines.owner]
+            # A copy is worth a row only if it stands earlier than all copies before.
+            new = np.zeros(len(keys), bool)
+            for i, (key, place) in enumerate(zip(keys.tolist(), zip(docs.tolist(), lines.number.tolist()))):
+                if place < first.get(key, (LAST, LAST)):
+                    first[key] = place
+                    new[i] = True
+            size, start = np.diff(lines.offsets), lines.offsets[:-1]
             parity = np.zeros(len(size), np.uint64)
-            if len(tokens):
+            if len(lines.tokens):
                 # Bit b of the parity tells whether an odd number of words fall on b.
                 parity = np.bitwise_xor.reduceat(
-                    np.uint64(1) << (mix(tokens.astype(np.uint64)) & np.uint64(63)), start)
-            prefix = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
+                    np.uint64(1) << (mix(lines.tokens.astype(np.uint64)) & np.uint64(63)), start)
+            prefix = np.where(new, size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1, 0)
             line = np.repeat(np.arange(len(size)), prefix)
             place = np.arange(len(line)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
-            token = tokens[start[line] + place]
+            token = lines.tokens[start[line] + place]
             held = count[token >> np.uint32(14)]
             # A word that no other line holds leads to no pair.
             kept = held > 1
             line, place, token, held = line[kept], place[kept], token[kept], held[kept]
-            keys = batch.column("line_key").to_numpy()
             blocks = -(-held // block_lines)
             copies = np.maximum(blocks - 1, 1)
             at = np.repeat(np.arange(len(line)), copies)
@@ -136,11 +134,12 @@ def poster(threshold: float, counts, block_lines: int):
             other = np.where(other >= own, other + 1, other)
             pair = np.minimum(own, other) * (1 << 20) + np.maximum(own, other)
             group = mix((token[at].astype(np.uint64) << np.uint64(32)) ^ mix(pair.view(np.uint64)))
-            rows = pa.array(line[at])
+            row = line[at]
+            is_open = np.ones(len(row), bool) if opened is None else opened.value[keys[row] & (MARKS - 1)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(group.view(np.int64)), *(batch.column(c).take(rows) for c in ("doc_id", "line", "line_key")),
-                 pa.array(size[line[at]], pa.int32()), pa.array(place[at], pa.int32()),
-                 pa.array(parity[line[at]].view(np.int64)), batch.column("open").take(rows)],
+                [pa.array(group.view(np.int64)), pa.array(docs[row]), pa.array(lines.number[row], pa.int32()),
+                 pa.array(keys[row]), pa.array(size[row], pa.int32()), pa.array(place[at], pa.int32()),
+                 pa.array(parity[row].view(np.int64)), pa.array(is_open)],
                 ["word", "doc_id", "line", "line_key", "size", "place", "parity", "open"])
 
     return post
@@ -149,16 +148,22 @@ def poster(threshold: float, counts, block_lines: int):
 def matcher(threshold: float, most: int | None):
     """Function that pairs each open line with earlier lines of its group that may be similar.
 
-    With ``most``, a line stops after so many of them and its last pair is marked ``more``.
+    With ``most``, a line stops after so many candidates that are all but sure,
+    and the last of them is marked ``more``.
     """
     need, differ = threshold / (1 + threshold), (1 - threshold) / (1 + threshold)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "word"):
-            word, key, size, place, parity = (
-                table.column(c).to_numpy() for c in ("word", "line_key", "size", "place", "parity"))
-            parity = parity.view(np.uint64)
-            later = np.flatnonzero(table.column("open").to_numpy(zero_copy_only=False))
+            word, doc, line, key = (table.column(c).to_numpy() for c in ("word", "doc_id", "line", "line_key"))
+            sort = np.lexsort((line, doc, key, word))
+            first = np.ones(len(sort), bool)
+            first[1:] = (word[sort][1:] != word[sort][:-1]) | (key[sort][1:] != key[sort][:-1])
+            sort = sort[first]  # equal lines of several tasks
+            sort = sort[np.lexsort((key[sort], line[sort], doc[sort], word[sort]))]
+            word, key = word[sort], key[sort]
+            size, place, parity = (table.column(c).to_numpy()[sort].astype(np.int64) for c in ("size", "place", "parity"))
+            later = np.flatnonzero(table.column("open").to_numpy()[sort])
             found = np.zeros(len(word), np.int64)
             step = 1
             while len(later):
@@ -167,23 +172,52 @@ def matcher(threshold: float, most: int | None):
                 if most is not None:
                     later = later[found[later] < most]
                 earlier = later - step
-                both = size[later].astype(np.int64) + size[earlier]
-                left = 1 + np.minimum(size[later] - place[later], size[earlier] - place[earlier]) - 1
-                hit = ((np.bitwise_count(parity[later] ^ parity[earlier]) <= differ * both + 1e-9)
-                       & (left >= need * both - 1e-9) & (key[later] != key[earlier])
+                both = size[later] + size[earlier]
+                apart = np.bitwise_count((parity[later] ^ parity[earlier]).view(np.uint64))
+                left = np.minimum(size[later] - place[later], size[earlier] - place[earlier])
+                hit = ((apart <= differ * both + 1e-9) & (left >= need * both - 1e-9)
                        & (np.minimum(size[later], size[earlier]) >= threshold * np.maximum(size[later], size[earlier]) - 1e-9))
                 a, b = later[hit], earlier[hit]
-                found[a] += 1
+                sure = apart[hit] <= differ * both[hit] / 2
+                found[a] += sure
                 if len(a):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(key[a]), pa.array(key[b]),
-                         pa.array(np.zeros(len(a), bool) if most is None else found[a] == most)],
+                         pa.array(np.zeros(len(a), bool) if most is None else sure & (found[a] == most))],
                         ["line_key", "match_key", "more"])
                 step += 1
 
     return match
 
 
+def describer(least: int, counters, marks):
+    """Function that returns the word sets of all marked lines, equal ones once."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order, places, _ = counters.value
+        seen: set[int] = set()
+        for batch in slices(batches, "text"):
+            lines = Lines(batch.column("text").to_pylist(), least, order)
+            keys = lines.keys(places)
+            marked = np.flatnonzero(marks.value[keys & (MARKS - 1)])
+            _, once = np.unique(keys[marked], return_index=True)
+            rows = [i for i in marked[once].tolist() if keys[i] not in seen]
+            seen.update(keys[rows].tolist())
+            sets = pa.ListArray.from_arrays(pa.array(lines.offsets, pa.int32()), pa.array(lines.tokens.view(np.int32)))
+            rows = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(keys).take(rows), sets.take(rows)], ["line_key", "words"])
+
+    return describe
+
+
+def marks(keys: DataFrame) -> np.ndarray:
+    """A table of fixed size in which every one of ``keys`` is marked."""
+    used = keys.select(F.col("line_key").bitwiseAND(MARKS - 1).alias("mark")).distinct().toArrow()
+    table = np.zeros(MARKS, bool)
+    table[used.column("mark").to_numpy()] = True
+    return table
+
+
 def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int = MIN_WORDS,
                    block_lines: int = BLOCK_LINES) -> DataFrame:
     """Lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier line.
@@ -198,51 +232,51 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
     Returns ``doc_id, line`` (from 0), the first place of the earlier line
     (``match_doc_id, match_line``) and the ``similarity``.
     """
-    spark = docs.sparkSession
+    share = docs.sparkSession.sparkContext.broadcast
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     survey = cut(docs.mapInArrow(surveyor(min_words), "doc_id long, line int, line_key long, counter int, n long"))
-    table = np.zeros(COUNTERS, np.int64)
-    for row in survey.where("counter is not null").groupBy("counter").agg(F.sum("n").alias("n")).collect():
-        table[row.counter] = row.n
-    counts = spark.sparkContext.broadcast(table)
-
-    order = F.struct(F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), "line")
-    lines = (docs.mapInArrow(describer(min_words, counts), "doc_id long, line int, line_key long, words array<int>")
-             .groupBy("line_key").agg(F.min(order).alias("at"), F.first("words").alias("words"))
-             .select("line_key", "at.doc_id", "at.line", "words"))
-
-    def verified(of: DataFrame, most: int | None) -> DataFrame:
-        pairs = (of.mapInArrow(poster(threshold, counts, block_lines), "word long, doc_id long, line int, line_key long, "
-                               "size int, place int, parity long, open boolean")
-                 .repartition("word").sortWithinPartitions("word", "doc_id", "line", "line_key")
-                 .mapInArrow(matcher(threshold, most), "line_key long, match_key long, more boolean")
-                 .groupBy("line_key", "match_key").agg(F.max("more").alias("more")))
-        other = lines.select(F.col("line_key").alias("match_key"), F.col("words").alias("match_words"),
-                             F.col("doc_id").alias("match_doc_id"), F.col("line").alias("match_line"))
+    count = np.zeros(COUNTERS, np.int64)
+    totals = survey.where("counter is not null").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    count[totals.column("counter").to_numpy()] = totals.column("n").to_numpy()
+    places = np.argsort(count, kind="stable")  # rare counters first
+    order = np.empty(COUNTERS, np.uint64)
+    order[places] = np.arange(COUNTERS)
+    counters = share((order, places.astype(np.uint64), count[places]))
+
+    def verified(most: int | None, opened=None) -> DataFrame:
+        """Best match of each line that has any candidate; ``more`` tells that it stopped looking."""
+        pairs = cut(docs.mapInArrow(
+            poster(min_words, threshold, counters, block_lines, opened),
+            "word long, doc_id long, line int, line_key long, size int, place int, parity long, open boolean")
+            .repartition("word").sortWithinPartitions("word")
+            .mapInArrow(matcher(threshold, most), "line_key long, match_key long, more boolean")
+            .groupBy("line_key", "match_key").agg(F.max("more").alias("more")))
+        used = marks(pairs.select("line_key").union(pairs.select("match_key")))
+        lines = docs.mapInArrow(describer(min_words, counters, share(used)), "line_key long, words array<int>")
+        lines = cut(lines.groupBy("line_key").agg(F.first("words").alias("words")))
+        other = lines.select(F.col("line_key").alias("match_key"), F.col("words").alias("match_words"))
         common = F.size(F.array_intersect("words", "match_words"))
-        return (pairs.join(lines.select("line_key", "words"), "line_key").join(other, "match_key")
-                .withColumn("similarity", common / (F.size("words") + F.size("match_words") - common))
-                .groupBy("line_key").agg(
-                    F.min(F.when(F.col("similarity") >= threshold, F.struct("match_doc_id", "match_line", "similarity"))).alias("match"),
-                    F.max("more").alias("more")))
-
-    near = cut(verified(lines.withColumn("open", F.lit(True)), FIRST_CANDIDATES))
-    unsure = near.where("match is null and more").select("line_key", F.lit(True).alias("open"))
-    if not unsure.isEmpty():
-        again = lines.join(unsure, "line_key", "left").withColumn("open", F.coalesce("open", F.lit(False)))
-        near = near.where("match is not null").unionByName(cut(verified(again, None)))
-    near = near.where("match is not null").select("line_key", "match")
-
-    places = survey.where("line_key is not null").select("doc_id", "line", "line_key")
-    first = places.groupBy("line_key").agg(F.min(order).alias("at"))
-    here = F.struct(F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), "line")
-    return (places.join(first, "line_key").join(near, "line_key", "left")
-            .withColumn("match", F.coalesce("match", F.when(here != F.col("at"), F.struct(
-                F.col("at.doc_id").alias("match_doc_id"), F.col("at.line").alias("match_line"),
-                F.lit(1.0).alias("similarity")))))
-            .where("match is not null")
-            .select("doc_id", "line", F.expr(f"nullif(match.match_doc_id, {LAST})").alias("match_doc_id"),
-                    "match.match_line", "match.similarity"))
+        similarity = common / (F.size("words") + F.size("match_words") - common)
+        return cut(pairs.join(lines, "line_key").join(other, "match_key").withColumn("similarity", similarity)
+                   .groupBy("line_key").agg(F.max(F.when(F.col("similarity") >= threshold, F.struct(
+                       "similarity", "match_key"))).alias("match"), F.max("more").alias("more")))
+
+    near = verified(SURE_CANDIDATES)
+    unsure = marks(near.where("match is null and more").select("line_key"))
+    if unsure.any():
+        near = near.unionByName(verified(None, share(unsure))).groupBy("line_key").agg(F.max("match").alias("match"))
+
+    lines = survey.where("line_key is not null").select(F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), "line", "line_key")
+    first = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "line")).alias("first"))
+    near = near.where("match is not null").select("line_key", "match.*").join(
+        first.select(F.col("line_key").alias("match_key"), F.col("first").alias("match")), "match_key")
+    again = F.struct("doc_id", "line") != F.col("first")
+    return (lines.join(first.join(near, "line_key", "left"), "line_key")
+            .where(F.col("match").isNotNull() | again)
+            .withColumn("match", F.coalesce("match", "first")).select(
+                F.expr(f"nullif(doc_id, {LAST})").alias("doc_id"), "line",
+                F.expr(f"nullif(match.doc_id, {LAST})").alias("match_doc_id"), F.col("match.line").alias("match_line"),
+                F.coalesce("similarity", F.lit(1.0)).alias("similarity")))
 
 
 def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:

@@ -52,7 +52,7 @@ def test_frequent_words_are_split_into_blocks(spark):
 def test_second_look_at_lines_with_many_unlike_candidates(spark, monkeypatch):
     from salescope.llm import line_dedup
 
-    monkeypatch.setattr(line_dedup, "FIRST_CANDIDATES", 1)
+    monkeypatch.setattr(line_dedup, "SURE_CANDIDATES", 1)
     rows = corpus(5)
     assert pairs(repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))) == brute(rows)
 
