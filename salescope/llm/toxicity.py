@@ -115,7 +115,7 @@ def train(texts: list[str | None], toxic: list[int], seed: int = 7) -> Model:
     if len(set(toxic)) < 2:
         return Model(np.zeros(BUCKETS, np.float32), 20.0 if toxic and toxic[0] else -20.0)
     labels = np.array(toxic, np.int64)
-    docs = bags(texts)
+    docs = [b for start in range(0, len(texts), 256) for b in bags(texts[start:start + 256])]
     held = np.bincount(np.concatenate([ids for ids, _ in docs]), minlength=BUCKETS) >= max(2, LEAST_SHARE * len(docs))
     docs = [(ids[held[ids]], weights[held[ids]]) for ids, weights in docs]
     rng = np.random.default_rng(seed)
@@ -171,9 +171,13 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     texts, labels and ids are left out.
     """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rank = F.xxhash64("doc_id")
-    usable = docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS).join(known, "doc_id")
-    sample = usable.orderBy(rank, "text").limit(SAMPLE_DOCUMENTS).select("text", "toxic").collect()
+    usable = F.length("text") <= SAMPLE_CHARS
+    # The texts themselves are only joined to the chosen ids, whose number is bounded.
+    chosen = (docs.where(usable).select("doc_id").distinct().join(known, "doc_id")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS))
+    sample = (docs.where(usable).select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).collect())
+    sample.sort(key=lambda r: r.doc_id)
     return train([r.text for r in sample], [r.toxic for r in sample])
 
 
