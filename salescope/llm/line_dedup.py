@@ -35,6 +35,8 @@ SURE_CANDIDATES = 4
 # Places in the tables that mark lines by key; other lines with the same mark do no harm.
 MARKS = 1 << 22
 LAST = (1 << 63) - 1
+# What is known of a line beside each of its prefix words; packed, as these rows are most of what is shuffled.
+POSTING = np.dtype([("line_key", "<i8"), ("parity", "<i8"), ("doc_id", "<i8"), ("line", "<i4"), ("size", "<i4"), ("place", "<i4"), ("open", "?")])
 
 
 class Lines:
@@ -136,11 +138,14 @@ def poster(least: int, threshold: float, counters, block_lines: int, opened=None
             group = mix((token[at].astype(np.uint64) << np.uint64(32)) ^ mix(pair.view(np.uint64)))
             row = line[at]
             is_open = np.ones(len(row), bool) if opened is None else opened.value[keys[row] & (MARKS - 1)]
+            packed = np.zeros(len(row), POSTING)
+            for field, values in (("doc_id", docs[row]), ("line", lines.number[row]), ("line_key", keys[row]), ("size", size[row]),
+                                  ("place", place[at]), ("parity", parity[row].view(np.int64)), ("open", is_open)):
+                packed[field] = values
+            ends = pa.py_buffer(np.arange(len(row) + 1, dtype=np.int32) * POSTING.itemsize)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(group.view(np.int64)), pa.array(docs[row]), pa.array(lines.number[row], pa.int32()),
-                 pa.array(keys[row]), pa.array(size[row], pa.int32()), pa.array(place[at], pa.int32()),
-                 pa.array(parity[row].view(np.int64)), pa.array(is_open)],
-                ["word", "doc_id", "line", "line_key", "size", "place", "parity", "open"])
+                [pa.array((group >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                 pa.Array.from_buffers(pa.binary(), len(row), [None, ends, pa.py_buffer(packed)])], ["word", "posting"])
 
     return post
 
@@ -155,15 +160,17 @@ def matcher(threshold: float, most: int | None):
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "word"):
-            word, doc, line, key = (table.column(c).to_numpy() for c in ("word", "doc_id", "line", "line_key"))
-            sort = np.lexsort((line, doc, key, word))
-            first = np.ones(len(sort), bool)
-            first[1:] = (word[sort][1:] != word[sort][:-1]) | (key[sort][1:] != key[sort][:-1])
-            sort = sort[first]  # equal lines of several tasks
-            sort = sort[np.lexsort((key[sort], line[sort], doc[sort], word[sort]))]
-            word, key = word[sort], key[sort]
-            size, place, parity = (table.column(c).to_numpy()[sort].astype(np.int64) for c in ("size", "place", "parity"))
-            later = np.flatnonzero(table.column("open").to_numpy()[sort])
+            rows = np.frombuffer(b"".join(table.column("posting").to_pylist()), POSTING)
+            word = table.column("word").to_numpy()
+            sort = np.lexsort((rows["line_key"], rows["line"], rows["doc_id"], word))
+            word, rows = word[sort], rows[sort]
+            # Equal lines of several tasks: the earliest stays.
+            _, first = np.unique(mix(rows["line_key"].view(np.uint64) + mix(word.astype(np.uint64))), return_index=True)
+            first.sort()
+            word, rows = word[first], rows[first]
+            key, parity = rows["line_key"].copy(), rows["parity"].copy()
+            size, place = rows["size"].astype(np.int64), rows["place"].astype(np.int64)
+            later = np.flatnonzero(rows["open"])
             found = np.zeros(len(word), np.int64)
             step = 1
             while len(later):
@@ -247,7 +254,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
         """Best match of each line that has any candidate; ``more`` tells that it stopped looking."""
         pairs = cut(docs.mapInArrow(
             poster(min_words, threshold, counters, block_lines, opened),
-            "word long, doc_id long, line int, line_key long, size int, place int, parity long, open boolean")
+            "word int, posting binary")
             .repartition("word").sortWithinPartitions("word")
             .mapInArrow(matcher(threshold, most), "line_key long, match_key long, more boolean")
             .groupBy("line_key", "match_key").agg(F.max("more").alias("more")))
