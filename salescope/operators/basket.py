@@ -1,58 +1,41 @@
 """Which product categories are bought together in the same order.
 
-Each order's distinct categories become a bitmask (one bit per category
-name; category names come from the catalogue, a small bounded set). One
-global aggregation over the order masks then counts, for every pair of
-categories, the orders holding both, with map-side partial sums: no pair
-rows are emitted per order and no order is ever joined with itself.
+Each order is reduced to its sorted set of categories, and orders are counted
+per distinct set. All further counts come from these few rows, in the same
+pass: no order is ever joined with itself, and any number of categories works.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.measures import ratio
 from salescope.operators.marts import over_fact
 
-MAX_CATEGORIES = 62
-
 
 def category_bundle_pairs(fact: DataFrame) -> DataFrame:
     """Orders with both categories of each pair, with support and lift."""
-    spark = fact.sparkSession
-    present = fact.filter(F.col("product_category").isNotNull()).select("product_category")
-    names_df = present.distinct()
-    if names_df.limit(MAX_CATEGORIES + 1).count() > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} distinct categories; a category "
-                         "bitmask cannot hold them")
-    names = sorted(r[0] for r in names_df.collect())
-    schema = ("category_a string, category_b string, orders_with_both bigint, "
-              "orders_with_a bigint, orders_with_b bigint, support double, lift double")
-    if len(names) < 2:
-        return spark.createDataFrame([], schema)
-    position = F.array_position(F.array(*[F.lit(n) for n in names]), F.col("product_category"))
-    masks = (fact.filter(F.col("product_category").isNotNull())
-             .groupBy("order_id")
-             .agg(F.bit_or(F.pow(F.lit(2.0), position - 1).cast("bigint")).alias("mask")))
-
-    def has(i: int) -> F.Column:
-        return F.col("mask").bitwiseAND(F.lit(1 << i)) != 0
-
-    total = fact.agg(F.count_distinct("order_id")).scalar()
-    singles = [F.count_if(has(i)).alias(f"s{i}") for i in range(len(names))]
-    pairs = [F.count_if(has(i) & has(j)).alias(f"p{i}_{j}")
-             for i, j in combinations(range(len(names)), 2)]
-    counts = masks.agg(*singles, *pairs)
-    rows = F.array(*[
-        F.struct(F.lit(names[i]).alias("category_a"), F.lit(names[j]).alias("category_b"),
-                 F.col(f"p{i}_{j}").alias("orders_with_both"), F.col(f"s{i}").alias("orders_with_a"),
-                 F.col(f"s{j}").alias("orders_with_b"))
-        for i, j in combinations(range(len(names)), 2)])
-    long = counts.select(F.explode(rows).alias("r")).select("r.*").filter(
-        F.col("orders_with_both") > 0)
+    sets = (fact.groupBy("order_id").agg(F.array_sort(F.collect_set("product_category")).alias("held"))
+            .groupBy("held").agg(F.count(F.lit(1)).alias("orders")))
+    # Per set: every pair (a, b), every category alone (a, NULL), and the order itself (NULL, NULL).
+    none = F.lit(None).cast("string")
+    entry = lambda a, b: F.struct(a.alias("a"), b.alias("b"))
+    pairs = F.flatten(F.transform("held", lambda a, i: F.transform(
+        F.slice("held", i + 2, F.size("held")), lambda b: entry(a, b))))
+    entries = F.concat(pairs, F.transform("held", lambda a: entry(a, none)), F.array(entry(none, none)))
+    counts = (sets.select("orders", F.explode(entries).alias("e")).groupBy("e.a", "e.b")
+              .agg(F.sum("orders").alias("n")))
+    is_pair, is_single = F.col("b").isNotNull(), F.col("a").isNotNull() & F.col("b").isNull()
+    whole = counts.agg(
+        F.collect_list(F.when(is_pair, F.struct("a", "b", "n"))).alias("pairs"),
+        F.map_from_entries(F.collect_list(F.when(is_single, F.struct("a", "n")))).alias("alone"),
+        F.max(F.when(F.col("a").isNull(), F.col("n"))).alias("total"))
+    long = whole.select(F.explode("pairs").alias("p"), "alone", "total").select(
+        F.col("p.a").alias("category_a"), F.col("p.b").alias("category_b"), F.col("p.n").alias("orders_with_both"),
+        F.element_at("alone", F.col("p.a")).alias("orders_with_a"),
+        F.element_at("alone", F.col("p.b")).alias("orders_with_b"), "total")
+    total = F.col("total")
     support = ratio("orders_with_both", total)
     lift = F.try_divide(support, ratio("orders_with_a", total) * ratio("orders_with_b", total))
     return long.select("category_a", "category_b", "orders_with_both", "orders_with_a",

@@ -101,7 +101,7 @@ def predict_missing_category(src: Sources, num_features: int = 1 << 12,
                        F.concat(F.lit("style_"), F.lower(F.trim(F.coalesce("style", F.lit("none"))))))
     data = products.select(
         "product_id", "product_name", "product_category", text.alias("text"),
-        F.log1p(F.col("list_price").cast("double")).alias("log_price"))
+        F.log1p(F.coalesce(F.col("list_price").cast("double"), F.lit(0.0))).alias("log_price"))
     labeled = data.filter(F.col("product_category").isNotNull())
     unlabeled = data.filter(F.col("product_category").isNull())
 

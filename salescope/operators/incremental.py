@@ -66,7 +66,8 @@ def quarantine_bad_lines(src: Sources, target: str) -> DataFrame:
     """
     tagged = tag_lines(src).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined"))
-    tagged.write.mode("overwrite").partitionBy("outcome").parquet(target)
+    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("outcome").parquet(target))
     spark = src.order_detail.sparkSession
     schema = T.StructType(ORDER_DETAIL.fields + [T.StructField("reason", T.StringType()),
                                                  T.StructField("outcome", T.StringType())])

@@ -7,7 +7,7 @@ empty input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.joins import broadcast_if_bounded
@@ -94,7 +94,9 @@ def duplicate_rows(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def duplicate_order_product_rows(fact: DataFrame) -> DataFrame:
-    return duplicate_rows(fact, ["order_id", "product_id"]).select(*FACT_COLUMNS)
+    """Fact rows whose order and product pair occurs more than once, in one pass over the fact."""
+    copies = F.count(F.lit(1)).over(Window.partitionBy("order_id", "product_id"))
+    return fact.withColumn("copies", copies).filter(F.col("copies") > 1).select(*FACT_COLUMNS)
 
 
 def category_line_counts(fact: DataFrame) -> DataFrame:

@@ -150,9 +150,8 @@ def revenue_drivers(fact: DataFrame) -> DataFrame:
 
 def product_revenue_ranking(fact: DataFrame) -> DataFrame:
     """Revenue and units per product, ranked within its category (ties share a rank)."""
-    per_product = fact.groupBy("product_id").agg(
-        F.max("product_name").alias("product_name"),
-        F.max("product_category").alias("product_category"),
+    # Name and category depend on the product; grouping by them too keeps the aggregation hash-based.
+    per_product = fact.groupBy("product_id", "product_name", "product_category").agg(
         F.sum("order_qty").cast("bigint").alias("units"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("revenue").alias("revenue"))
@@ -160,6 +159,31 @@ def product_revenue_ranking(fact: DataFrame) -> DataFrame:
     return per_product.withColumn("category_rank", rank)
 
 
+def discount_effect(fact: DataFrame) -> DataFrame:
+    """What each discount rate brings and costs in each calendar month, all years pooled.
+
+    Every rate is a band of its own, as is an unknown (NULL) one. An order with
+    several rates counts in each of their bands.
+    """
+    keys = [F.month("order_date").alias("order_month"), "unit_price_discount"]
+    given = F.col("order_qty") * F.col("unit_price") * F.col("unit_price_discount")
+    per_order = fact.groupBy(*keys, "order_id").agg(
+        F.sum("order_qty").alias("units"), F.sum("revenue").alias("revenue"), F.sum(given).alias("given"))
+    return per_order.groupBy("order_month", "unit_price_discount").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast("decimal(28,4)").alias("revenue"),
+        (F.sum("units") / F.count(F.lit(1))).cast("double").alias("units_per_order"),
+        F.sum("given").cast("decimal(38,6)").alias("discount_given"))
+
+
+DISCOUNT_EFFECT_SQL = over_fact("""
+SELECT CAST(month(order_date) AS INTEGER) AS order_month, unit_price_discount,
+       COUNT(DISTINCT order_id) AS orders, SUM(order_qty) AS units, SUM(revenue) AS revenue,
+       CAST(SUM(order_qty) AS DOUBLE) / COUNT(DISTINCT order_id) AS units_per_order,
+       SUM(order_qty * unit_price * unit_price_discount) AS discount_given
+FROM fact_sales GROUP BY 1, 2
+""")
+
 CATEGORY_PERFORMANCE_SQL = over_fact("""
 SELECT product_category, SUM(revenue) AS total_revenue, COUNT(DISTINCT order_id) AS orders,
        COUNT(DISTINCT customer_id) AS customers

@@ -119,6 +119,8 @@ def read_csv_extract(spark: SparkSession, path: str, schema) -> DataFrame:
     return (spark.read.option("header", True).option("quote", '"').option("escape", '"')
             .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).option("enforceSchema", True)
+            # A null value that no text holds; else a quoted empty string would become NULL.
+            .option("nullValue", "\u0001")
             .option("multiLine", True)
             .schema(schema).csv(path))
 
@@ -150,44 +152,48 @@ def daily_sales_run(spark: SparkSession, src: Sources, out_dir: str,
                     pipeline_name: str = PIPELINE_NAME) -> DataFrame:
     """Run the daily batch over ``src``, writing below ``out_dir``; return the run-log row.
 
-    Raises ``GateFailure`` (after logging FAILED) when a hard gate fails, and
-    re-raises any later error after logging it.
+    Raises ``GateFailure`` when a hard gate fails, and re-raises any other
+    error, in both cases after logging FAILED. Cleaning checks only report: one
+    that breaks is logged, and the run goes on.
     """
     run_ts = run_ts or dt.datetime.now()
     as_of = as_of or dt.date.today()
     out_dir = out_dir.rstrip("/")
     run_log = f"{out_dir}/pipeline_run_log"
+    fact = None
+
+    def checks() -> list[Row]:
+        try:
+            return quality.cleaning_checks(src).collect()
+        except Exception:
+            log.exception("the cleaning checks broke; the run goes on without them")
+            return []
 
-    fact = marts.fact_sales(src).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        fact = marts.fact_sales(src).persist(StorageLevel.MEMORY_AND_DISK)
         # Read-only work first, as concurrent jobs: checks, snapshot, freshness.
-        checks, snapshot, freshness = run_concurrently([
-            lambda: quality.cleaning_checks(src).collect(),
+        checked, snapshot, freshness = run_concurrently([
+            checks,
             lambda: snapshot_row(fact, threshold),
             lambda: kpi.freshness_check(fact, as_of).collect(),
         ])
-        for check in checks:
+        for check in checked:
             log.info("cleaning check %s: %s", check["check"], check["flagged"])
         kpi.warn_if_stale(spark.createDataFrame(freshness, "latest_order_date date, as_of date, "
                                                 "age_days int, stale boolean"))
         snapshot_df = spark.createDataFrame([tuple(snapshot)], KPI_SNAPSHOT)
-        gates = kpi.validation_gates(snapshot_df)
-        try:
-            kpi.check_gates(gates)
-        except kpi.GateFailure as failure:
-            append_run_log(spark, run_log, pipeline_name, "FAILED", str(failure), run_ts)
-            raise
-        try:
-            built = build_marts(src, fact)
-            publish_marts(spark, built, f"{out_dir}/marts").collect()
-            append_kpi_summary(spark, snapshot, f"{out_dir}/kpi_summary", run_ts)
-            export_mart_extracts(spark, built, f"{out_dir}/extracts")
-        except Exception as error:
-            append_run_log(spark, run_log, pipeline_name, "FAILED", str(error), run_ts)
-            raise
-        return append_run_log(spark, run_log, pipeline_name, "SUCCESS", SUCCESS_MESSAGE, run_ts)
+        kpi.check_gates(kpi.validation_gates(snapshot_df))
+        built = build_marts(src, fact)
+        publish_marts(spark, built, f"{out_dir}/marts").collect()
+        append_kpi_summary(spark, snapshot, f"{out_dir}/kpi_summary", run_ts)
+        export_mart_extracts(spark, built, f"{out_dir}/extracts")
+    except Exception as error:
+        append_run_log(spark, run_log, pipeline_name, "FAILED", str(error), run_ts)
+        raise
     finally:
-        fact.unpersist()
+        if fact is not None:
+            fact.unpersist()
+    return append_run_log(spark, run_log, pipeline_name, "SUCCESS", SUCCESS_MESSAGE, run_ts)
 
 
 _MART_COUNTS = """

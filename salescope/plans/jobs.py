@@ -234,8 +234,16 @@ def validation_gates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def freshness_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Age of the latest order date at today's date, and a staleness flag."""
-    return kpi.freshness_check(fact(spark, folder))
+    """Age of the latest order date at today's date, and a staleness flag; stale data logs a warning."""
+    freshness = kpi.freshness_check(fact(spark, folder))
+    row = spark.createDataFrame(freshness.collect(), freshness.schema)
+    kpi.warn_if_stale(row)
+    return row
+
+
+def discount_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, units, revenue and discount given per calendar month and discount rate."""
+    return reports.discount_effect(fact(spark, folder))
 
 
 def kpi_backfill(spark: SparkSession, folder: str) -> DataFrame:

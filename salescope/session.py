@@ -48,11 +48,15 @@ def output_root(spark: SparkSession) -> str:
     """Where jobs without an explicit target write their tables and extracts.
 
     ``spark.salescope.output.dir`` when set, else a folder beside the session's
-    warehouse (the cluster's table store).
+    warehouse (the cluster's table store). Raises on a cluster whose session
+    configures neither, as the default warehouse is a folder of one machine.
     """
     root = spark.conf.get("spark.salescope.output.dir", None)
     if root:
         return root.rstrip("/")
+    context = spark.sparkContext
+    if not context.master.startswith("local") and not context.getConf().contains("spark.sql.warehouse.dir"):
+        raise RuntimeError("set spark.salescope.output.dir or spark.sql.warehouse.dir to a shared folder")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{warehouse}/salescope_output"
 
