@@ -84,7 +84,7 @@ def disclosing_words(docs: DataFrame, entities: DataFrame) -> DataFrame:
     after = F.split(F.lower(F.substring("text", (F.col("e.end") + 1).cast("int"), F.lit(CONTEXT_CHARS))), WORD_SPLIT)
     words = lambda side: F.filter(side, lambda w: F.length(w) >= 3)
     near = F.concat(F.slice(F.reverse(words(before)), 1, CONTEXT_WORDS), F.slice(words(after), 1, CONTEXT_WORDS))
-    contexts = one.select(F.xxhash64("e.kind", "e.value").alias("entity"), F.array_distinct(near).alias("near")).distinct()
+    contexts = cut(one.select(F.xxhash64("e.kind", "e.value").alias("entity"), F.array_distinct(near).alias("near")).distinct())
     joint = (contexts.select("entity", F.explode("near").alias("word")).groupBy("entity", "word")
              .agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= LEAST_CONTEXTS))
     joint = cut(joint.join(contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("contexts")), "entity"))
@@ -102,30 +102,28 @@ def disclosing_words(docs: DataFrame, entities: DataFrame) -> DataFrame:
 def sensitive_spans(docs: DataFrame) -> DataFrame:
     """All personal data of every row of ``docs`` (``doc_id``, ``text``).
 
-    Returns ``doc_id, text, entities, terms``: ``entities`` are spans (``kind,
-    start, end, value``) by kind, then start; ``terms`` are the disclosing words
-    outside of them, of kind ``general`` or ``removed``, by start. A null text
-    counts as empty and has neither. Repeated rows are treated each for itself;
-    an empty table gives an empty result; further columns are ignored.
+    Returns ``doc_id, text_key, entities, terms``: ``text_key`` is the hash of
+    the text, ``entities`` are spans (``kind, start, end, value``) by kind, then
+    start; ``terms`` are the disclosing words outside of them, of kind
+    ``general`` or ``removed``, by start. A null text counts as empty and has
+    neither. Repeated rows are treated each for itself; an empty table gives an
+    empty result; further columns are ignored.
     """
     found = found_entities(docs)
-    text_key = F.xxhash64("text")
     words = cut(disclosing_words(docs, found.where(F.size("entities") > 0)))
-    if words.isEmpty():
-        return found.withColumn("terms", F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>"))
-    held = (docs.select(text_key.alias("text_key"), F.explode(F.array_distinct(
-        F.split(F.lower("text"), WORD_SPLIT))).alias("word")).join(broadcast_if_bounded(words), "word")
-        .groupBy("text_key").agg(F.map_from_entries(F.array_distinct(F.collect_list(F.struct("word", "disclosure")))).alias("held")))
-    tokens = matches(F.lower("text"), r"[\p{L}\p{N}]++")
-    outside = F.filter(tokens, lambda t: F.map_contains_key(F.col("held"), t["value"]) & ~F.exists(
-        "entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
-    terms = F.transform(outside, lambda t: F.struct(
+    found = cut(found.select("doc_id", F.xxhash64("text").alias("text_key"), "entities"))
+    # Only texts that hold such a word are searched for its places.
+    held = (docs.select("text", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_SPLIT))).alias("word"))
+            .join(broadcast_if_bounded(words), "word").groupBy("text")
+            .agg(F.map_from_entries(F.collect_set(F.struct("word", "disclosure"))).alias("held")))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(F.map_keys("held"), "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    places = held.select(F.xxhash64("text").alias("text_key"), F.transform(matches(F.lower("text"), pattern), lambda t: F.struct(
         F.when(F.element_at("held", t["value"]) >= REMOVE, "removed").otherwise("general").alias("kind"),
-        t["start"].alias("start"), t["end"].alias("end"), t["value"].alias("value")))
-    return (found.withColumn("text_key", text_key).join(held, "text_key", "left")
-            .withColumn("terms", F.when(F.col("held").isNotNull(), terms).otherwise(F.array().cast(
-                "array<struct<kind:string,start:bigint,end:bigint,value:string>>")))
-            .select("doc_id", "text", "entities", "terms"))
+        t["start"].alias("start"), t["end"].alias("end"), t["value"].alias("value"))).alias("terms"))
+    outside = F.filter("terms", lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
+    none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>")
+    return found.join(places, "text_key", "left").select(
+        "doc_id", "text_key", "entities", F.coalesce(outside, none).alias("terms"))
 
 
 def sanitised_text(text: Column, spans: Column) -> Column:

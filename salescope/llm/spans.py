@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 SPAN = "array<struct<start:bigint,end:bigint,value:string>>"
 
 
-def matches(text: Column, pattern: str, group: int = 0) -> Column:
+def matches(text: Column, pattern: str | Column, group: int = 0) -> Column:
     """Spans of all leftmost, non-overlapping matches of ``pattern`` in ``text``, in order.
 
     ``value`` is the given group of the match. The text between the matches
     tells where each begins; the pattern must not match the empty string.
     """
-    whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = whole if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+    pattern = F.lit(pattern)
+    whole = F.regexp_extract_all(text, pattern, F.lit(0))
+    values = whole if group == 0 else F.regexp_extract_all(text, pattern, F.lit(group))
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("match"), values.alias("value"))
     none = F.lit(None).cast(SPAN)
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPAN).alias("spans"))
@@ -30,7 +31,7 @@ def matches(text: Column, pattern: str, group: int = 0) -> Column:
         return F.struct(end.cast("bigint").alias("at"), F.when(
             part["match"].isNotNull(), F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(parts, start, step, lambda done: done["spans"])).otherwise(
+    return F.when(F.regexp_like(text, pattern), F.aggregate(parts, start, step, lambda done: done["spans"])).otherwise(
         F.coalesce(none, F.array().cast(SPAN)))
 
 

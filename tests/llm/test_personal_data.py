@@ -47,7 +47,8 @@ def test_disclosing_words_are_found_and_replaced(spark):
     for i in range(6):
         texts[i] = f"{word()} {word()} write to Zorbulon at z@mail.example {word()}"
     texts[20] += " zorbulon"
-    found = sensitive_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sensitive_spans(docs).join(docs, "doc_id")
     rows = {r.doc_id: r for r in found.withColumn("clean", sanitised_text(F.col("text"), F.concat("entities", "terms"))).collect()}
     assert {t.value for r in rows.values() for t in r.terms} <= {"zorbulon", "write"}
     assert "zorbulon" in {t.value for t in rows[20].terms}
