@@ -398,21 +398,19 @@ def _line_files(folder: str) -> str:
 def streaming_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the folder's order-line files into the fact; returns it."""
     base = job_output(spark, "streaming_fact_sales", folder)
-    src = load_sources(spark, folder, with_replies=False)
-    query = fact_stream.start_fact_stream(spark, src, _line_files(folder), f"{base}/fact",
-                                          f"{base}/checkpoint")
-    query.awaitTermination()
-    return fact_stream.read_fact(spark, f"{base}/fact")
+    read = lambda: load_sources(spark, folder, with_replies=False)
+    fact_stream.start_fact_stream(spark, read, _line_files(folder), f"{base}/fact_batches",
+                                  f"{base}/progress").awaitTermination()
+    return fact_stream.read_fact(spark, f"{base}/fact_batches", read())
 
 
 def streaming_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Streams order lines into revenue per date; returns it."""
     base = job_output(spark, "streaming_daily_revenue", folder)
-    src = load_sources(spark, folder, with_replies=False)
-    query = fact_stream.start_daily_revenue_stream(spark, src, _line_files(folder),
-                                                   f"{base}/daily", f"{base}/checkpoint")
-    query.awaitTermination()
-    return fact_stream.read_daily_revenue(spark, f"{base}/daily")
+    read = lambda: load_sources(spark, folder, with_replies=False)
+    fact_stream.start_daily_revenue_stream(spark, read, _line_files(folder), f"{base}/daily_batches",
+                                           f"{base}/progress").awaitTermination()
+    return fact_stream.read_daily_revenue(spark, f"{base}/daily_batches", read())
 
 
 def table_preview(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 from compare import assert_same_rows, rows_of_spark
-from handmade import detail_rows, star
+from handmade import detail_rows, header_rows, star
 from salescope import schemas
 from salescope.operators import incremental, kpi, marts
 from salescope.streaming import fact_stream
@@ -58,9 +58,9 @@ def test_stream_restarts_without_loss_or_duplicates(spark, scratch_dir):
     # Lines arrive in three files out of order; the query stops after each.
     for i, part in enumerate([rows[6:], rows[:3], rows[3:6]]):
         _write_batch(spark, part, landing, f"batch{i}")
-        fact_stream.start_fact_stream(spark, src, f"{landing}/*", target, check).awaitTermination()
-        fact_stream.start_fact_stream(spark, src, f"{landing}/*", target, check).awaitTermination()
-    assert_same_rows(rows_of_spark(fact_stream.read_fact(spark, target)),
+        fact_stream.start_fact_stream(spark, lambda: src, f"{landing}/*", target, check).awaitTermination()
+        fact_stream.start_fact_stream(spark, lambda: src, f"{landing}/*", target, check).awaitTermination()
+    assert_same_rows(rows_of_spark(fact_stream.read_fact(spark, target, src)),
                      rows_of_spark(marts.fact_sales(src)))
 
 
@@ -71,12 +71,34 @@ def test_daily_revenue_stream_takes_late_lines(spark, scratch_dir):
     # The January lines arrive last, after February was already summed.
     for i, part in enumerate([rows[4:], rows[:4]]):
         _write_batch(spark, part, landing, f"batch{i}")
-        fact_stream.start_daily_revenue_stream(spark, src, f"{landing}/*", target,
+        fact_stream.start_daily_revenue_stream(spark, lambda: src, f"{landing}/*", target,
                                                check).awaitTermination()
-    assert_same_rows(rows_of_spark(fact_stream.read_daily_revenue(spark, target)),
+    assert_same_rows(rows_of_spark(fact_stream.read_daily_revenue(spark, target, src)),
                      rows_of_spark(kpi.daily_revenue(marts.fact_sales(src))))
 
 
+def test_streams_keep_lines_that_come_before_their_header(spark, scratch_dir):
+    early, full = star(spark, header=header_rows()[:2]), star(spark)
+    landing = f"{scratch_dir}/in"
+    starts = {"fact": fact_stream.start_fact_stream, "daily": fact_stream.start_daily_revenue_stream}
+
+    def run(src):
+        for name, start in starts.items():
+            start(spark, lambda: src, f"{landing}/*", f"{scratch_dir}/{name}",
+                  f"{scratch_dir}/{name}_ck").awaitTermination()
+
+    _write_batch(spark, detail_rows()[:6], landing, "batch0")
+    run(early)
+    before = fact_stream.read_fact(spark, f"{scratch_dir}/fact", early)
+    assert sorted(r["line_id"] for r in before.collect()) == [11, 12, 21]
+    _write_batch(spark, detail_rows()[6:], landing, "batch1")
+    run(full)
+    fact = marts.fact_sales(full)
+    assert_same_rows(rows_of_spark(fact_stream.read_fact(spark, f"{scratch_dir}/fact", full)), rows_of_spark(fact))
+    assert_same_rows(rows_of_spark(fact_stream.read_daily_revenue(spark, f"{scratch_dir}/daily", full)),
+                     rows_of_spark(kpi.daily_revenue(fact)))
+
+
 def test_merge_rewrites_only_touched_buckets(spark, scratch_dir):
     df = lambda rows: spark.createDataFrame(rows, schemas.ORDER_DETAIL)
     store = incremental.LineStore(spark, f"{scratch_dir}/store", buckets=4, chunk=10)
