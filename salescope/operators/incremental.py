@@ -1,10 +1,8 @@
 """Incremental maintenance of the fact: changed dates, quarantine, line-id upserts.
 
-The upsert store keeps, for every line_id, its latest version (greatest
-modified_date), in line-id buckets. It is copy-on-write per bucket: a merge
-writes new versions of the buckets its batch touches and only then appends
-a row to a small commit log, so a merge that dies midway leaves the last
-committed state intact and can simply be rerun.
+The upsert store appends each batch of lines and takes the latest version of
+every line_id (greatest modified_date) when it is read. A merge that dies midway
+can simply be rerun.
 """
 
 from __future__ import annotations
@@ -82,88 +80,64 @@ def accepted_from(target: str, spark: SparkSession) -> DataFrame:
 
 
 class LineStore:
-    """Latest version of every order line, kept under ``path``.
-
-    Lines live in ``buckets`` partitions, bucket = (line_id div ``chunk``)
-    mod ``buckets``: ids issued close together share a bucket, so a batch of
-    new lines touches few buckets, while scattered ids still spread over at
-    most ``buckets``. A merge rewrites only the buckets its batch touches,
-    into a new version folder, and then appends one row (version, buckets)
-    to the commit log. The current state of each bucket is its newest
-    committed version; a merge that dies before its commit row leaves the
-    state unchanged and can be rerun. Superseded versions stay on disk as
-    history until an operator removes them. One writer merges at a time (a
+    """Order lines kept under ``path``; the latest version of each line counts.
+
+    A merge appends its batch, so it costs what the batch costs, however its
+    line ids are spread. Reading takes the latest version per line. When
+    superseded versions may outnumber the current ones, the merge also writes
+    the current ones to a new generation, which counts once it is logged; on
+    average that adds a constant factor to what merges write. Older generations
+    stay on disk until an operator removes them. One writer merges at a time (a
     daily job or one streaming query); readers may run alongside it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 256,
-                 chunk: int = 1_000_000):
+    def __init__(self, spark: SparkSession, path: str, least_compacted: int = 1_000_000):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.log_path = f"{self.path}/_bucket_commits"
-        self.buckets = buckets
-        self.chunk = chunk
+        self.log_path = f"{self.path}/generations"
+        self.least_compacted = least_compacted
 
-    def bucket_of(self, line_id) -> F.Column:
-        return F.pmod(F.floor(line_id / F.lit(self.chunk)), F.lit(self.buckets)).cast("int")
+    def _generation(self) -> tuple[int, int]:
+        """Number of the current generation and the lines it began with."""
+        try:
+            log = self.spark.read.schema("generation int, lines bigint").parquet(self.log_path)
+        except AnalysisException:
+            return 0, 0
+        return log.agg(F.max(F.struct("generation", "lines"))).first()[0] or (0, 0)
+
+    def _lines_path(self, generation: int) -> str:
+        return f"{self.path}/lines/{generation}"
 
-    def _commits(self) -> DataFrame | None:
+    def stored(self) -> DataFrame:
+        """All versions in the current generation."""
         try:
-            return self.spark.read.parquet(self.log_path)
+            return self.spark.read.schema(ORDER_DETAIL).parquet(self._lines_path(self._generation()[0]))
         except AnalysisException:
-            return None
-
-    def current_version(self) -> int:
-        commits = self._commits()
-        if commits is None:
-            return 0
-        return commits.agg(F.max("version")).first()[0] or 0
-
-    def bucket_versions(self, only: list[int] | None = None) -> dict[int, int]:
-        """Newest committed version of each bucket (at most ``buckets`` rows)."""
-        commits = self._commits()
-        if commits is None:
-            return {}
-        latest = (commits.select("version", F.explode("buckets").alias("bucket"))
-                  .groupBy("bucket").agg(F.max("version").alias("version")))
-        if only is not None:
-            latest = latest.filter(F.col("bucket").isin(only))
-        return {r["bucket"]: r["version"] for r in latest.collect()}
-
-    def versions(self, only: list[int] | None = None) -> DataFrame:
-        """The latest committed line versions (of the given buckets, or all)."""
-        paths = [f"{self.path}/v={v}/bucket={b}" for b, v in
-                 sorted(self.bucket_versions(only).items())]
-        if not paths:
             return self.spark.createDataFrame([], ORDER_DETAIL)
-        return self.spark.read.schema(ORDER_DETAIL).parquet(*paths)
 
-    def merge(self, batch: DataFrame) -> int:
-        """Merge a batch of order lines; the latest modified_date per line_id wins.
+    def versions(self) -> DataFrame:
+        """The latest version of every line."""
+        return _latest_versions(self.stored())
+
+    def merge(self, batch: DataFrame) -> None:
+        """Add a batch of order lines; the latest modified_date per line_id wins.
 
         Versions tied on modified_date are copies, so either may be kept;
-        replaying a batch or sending an older version changes nothing. One
-        aggregation (``max_by`` per line_id, combined map-side) builds the
-        touched buckets, which are committed only after they are fully written.
+        replaying a batch, whole or after a write that broke off, or sending an
+        older version changes nothing.
         """
-        batch = batch.select(*ORDER_DETAIL_COLUMNS)
-        touched = sorted(r[0] for r in batch.select(self.bucket_of(F.col("line_id")))
-                         .distinct().collect() if r[0] is not None)
-        version = self.current_version() + 1
-        combined = self.versions(touched).unionByName(batch)
-        latest = (combined.groupBy("line_id")
-                  .agg(F.max_by(F.struct(*ORDER_DETAIL_COLUMNS), "modified_date").alias("v"))
-                  .select("v.*")
-                  .withColumn("bucket", self.bucket_of(F.col("line_id"))))
-        # Group each bucket's rows into few, right-sized files: adaptive execution
-        # coalesces small buckets and splits large ones.
-        latest = latest.hint("rebalance", "bucket")
-        latest.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/v={version}")
-        self.spark.createDataFrame(
-            [(version, touched, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-            "version int, buckets array<int>, committed_at timestamp_ntz",
-        ).write.mode("append").parquet(self.log_path)
-        return version
+        generation, lines = self._generation()
+        batch.select(*ORDER_DETAIL_COLUMNS).write.mode("append").parquet(self._lines_path(generation))
+        if self.stored().count() > 2 * max(lines, self.least_compacted):
+            self.compact()
+
+    def compact(self) -> None:
+        """Start a new generation that holds only the latest version of every line."""
+        generation = self._generation()[0] + 1
+        self.versions().write.mode("overwrite").parquet(self._lines_path(generation))
+        lines = self.spark.read.schema(ORDER_DETAIL).parquet(self._lines_path(generation)).count()
+        self.spark.createDataFrame([(generation, lines)], "generation int, lines bigint").write.mode(
+            "append").parquet(self.log_path)
 
     def fact(self, src: Sources) -> DataFrame:
         """The fact over the latest versions: fact columns plus the kept modified_date."""
@@ -310,14 +284,6 @@ def _latest_versions(detail: DataFrame) -> DataFrame:
             .select("v.*"))
 
 
-def _revenue_by_date(lines: DataFrame, header: DataFrame, suffix: str) -> DataFrame:
-    accepted = accepted_lines(lines).select("order_id", "line_total")
-    return (accepted.join(header, "order_id")
-            .groupBy("order_date")
-            .agg(F.sum("line_total").alias(f"revenue_{suffix}"),
-                 F.count(F.lit(1)).alias(f"lines_{suffix}")))
-
-
 def restatement_impact(src: Sources, since: dt.datetime | None = None) -> DataFrame:
     """How late rewrites moved each sales date's revenue since a cut-off.
 
@@ -325,24 +291,30 @@ def restatement_impact(src: Sources, since: dt.datetime | None = None) -> DataFr
     among versions written up to ``since`` and among all versions. Each set
     passes the fact's filter and header join; revenue and accepted lines per
     order date are compared, and only dates whose figures differ are kept.
-    ``since`` defaults to the latest order timestamp among the headers. Both
-    version sets are aggregations by line_id (combined map-side), so a hot
-    line id never lands whole in one task.
+    ``since`` defaults to the latest order timestamp among the headers. One
+    aggregation by line_id finds both versions (combined map-side, so a hot
+    line id never lands whole in one task).
     """
     cutoff = F.lit(since).cast("timestamp_ntz") if since is not None else \
         src.order_header.agg(F.max("order_date")).scalar()
     header = header_keys(src.order_header).select("order_id", "order_date")
-    detail = src.order_detail.select(*ORDER_DETAIL_COLUMNS)
-    then = _revenue_by_date(_latest_versions(detail.filter(F.col("modified_date") <= cutoff)),
-                            header, "at_cutoff")
-    now = _revenue_by_date(_latest_versions(detail), header, "now")
-    both = then.join(now, "order_date", "full")
+    version = F.struct("order_id", "order_qty", "line_total")
+    written = F.col("modified_date")
+    latest = src.order_detail.withColumn("early", F.when(written <= cutoff, written)).groupBy("line_id").agg(
+        F.max_by(version, "early").alias("at_cutoff"), F.max_by(version, "modified_date").alias("now"))
+    lines = accepted_lines(latest.select(F.expr(
+        "inline(array(named_struct('is_now', false, 'v', at_cutoff), named_struct('is_now', true, 'v', now)))"))
+        .select("is_now", "v.*"))
+    figures = lambda suffix, which: (
+        F.sum(F.when(which, F.col("line_total"))).alias(f"revenue_{suffix}"),
+        F.count(F.when(which, 1)).alias(f"lines_{suffix}"))
+    both = lines.join(header, "order_id").groupBy("order_date").agg(
+        *figures("at_cutoff", ~F.col("is_now")), *figures("now", F.col("is_now")))
     change = F.coalesce("revenue_now", F.lit(0)) - F.coalesce("revenue_at_cutoff", F.lit(0))
     return (both.select(
         "order_date", "revenue_at_cutoff", "revenue_now",
         change.cast("decimal(28,4)").alias("revenue_change"),
-        F.coalesce("lines_at_cutoff", F.lit(0)).alias("lines_at_cutoff"),
-        F.coalesce("lines_now", F.lit(0)).alias("lines_now"))
+        "lines_at_cutoff", "lines_now")
         .filter((F.col("revenue_change") != 0) | (F.col("lines_at_cutoff") != F.col("lines_now"))
                 | (F.col("revenue_at_cutoff").isNull() != F.col("revenue_now").isNull()))
         .orderBy("order_date"))

@@ -107,12 +107,17 @@ def category_line_counts(fact: DataFrame) -> DataFrame:
 
 
 def unmapped_products(fact: DataFrame) -> DataFrame:
-    """Products behind fact revenue that reaches no category, with lines and revenue."""
+    """Products behind fact revenue that reaches no category, with lines and revenue.
+
+    Lines are first combined per id and name, as a maximum over text would sort them all.
+    """
     return (fact.filter(F.col("product_category").isNull())
+            .groupBy("product_id", "product_name")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"))
             .groupBy("product_id")
             .agg(F.max("product_name").alias("product_name"),
-                 F.count(F.lit(1)).alias("lines"),
-                 F.sum("revenue").alias("revenue")))
+                 F.sum("lines").alias("lines"),
+                 F.sum("revenue").cast("decimal(28,4)").alias("revenue")))
 
 
 def cleaning_checks(src: Sources) -> DataFrame:
