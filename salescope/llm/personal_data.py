@@ -4,7 +4,8 @@ Mail addresses, IP addresses, card and phone numbers are found by pattern. They
 are the protected entities. Other words can reveal them too: the corpus tells
 how much. A word discloses the share of an entity's information content that it
 carries (its pointwise mutual information with the entity, over the entity's own
-information). Words above a threshold are generalised, or removed where they
+information). The estimate is smoothed, so an entity met only once has disclosing
+words as well. Words above a threshold are generalised, or removed where they
 all but name the entity.
 
 Everything is Spark SQL: no row leaves the JVM.
@@ -28,8 +29,8 @@ KINDS = ("email", "ip", "card", "phone")
 # Words to each side of an entity that count as its context.
 CONTEXT_WORDS = 8
 CONTEXT_CHARS = 200
-# Different contexts in which a word must meet an entity before it can disclose it.
-LEAST_CONTEXTS = 3
+# Documents' worth of belief that a word and an entity are independent; a few documents then prove less than many.
+PRIOR_DOCUMENTS = 1
 GENERALISE, REMOVE = 0.6, 0.9
 WORD_SPLIT = r"[^\p{L}\p{N}]+"
 
@@ -72,33 +73,39 @@ def found_entities(docs: DataFrame) -> DataFrame:
                        F.concat(*(of_kind(k, spans[k]) for k in KINDS)).alias("entities"))
 
 
-def disclosing_words(docs: DataFrame, entities: DataFrame) -> DataFrame:
-    """Words that reveal an entity: ``word, disclosure`` (above 0, at most 1).
+def entity_disclosures(docs: DataFrame, entities: DataFrame) -> DataFrame:
+    """Words that reveal an entity: ``entity, word, disclosure`` (at most 1), ``entity`` being a hash.
 
     ``entities`` has ``text`` and ``entities`` of the documents that hold any.
-    Copies of a context count once. Document frequencies are taken over all ``docs``.
+    Entities, words and their meetings are all counted in documents, so copies
+    of a text change nothing in the word's share of the entity.
     """
-    one = entities.select("text", F.explode("entities").alias("e"))
+    one = entities.select(F.monotonically_increasing_id().alias("row"), "text", F.explode("entities").alias("e"))
     before = F.split(F.lower(F.substring("text", F.greatest(F.col("e.start") - CONTEXT_CHARS + 1, F.lit(1)).cast("int"), F.least(
         F.col("e.start"), F.lit(CONTEXT_CHARS)).cast("int"))), WORD_SPLIT)
     after = F.split(F.lower(F.substring("text", (F.col("e.end") + 1).cast("int"), F.lit(CONTEXT_CHARS))), WORD_SPLIT)
     words = lambda side: F.filter(side, lambda w: F.length(w) >= 3)
     near = F.concat(F.slice(F.reverse(words(before)), 1, CONTEXT_WORDS), F.slice(words(after), 1, CONTEXT_WORDS))
-    contexts = cut(one.select(F.xxhash64("e.kind", "e.value").alias("entity"), F.array_distinct(near).alias("near")).distinct())
-    joint = (contexts.select("entity", F.explode("near").alias("word")).groupBy("entity", "word")
-             .agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= LEAST_CONTEXTS))
-    joint = cut(joint.join(contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("contexts")), "entity"))
+    contexts = cut(one.select("row", F.xxhash64("e.kind", "e.value").alias("entity"), F.array_distinct(near).alias("near")))
+    joint = (contexts.select("row", "entity", F.explode("near").alias("word")).distinct()
+             .groupBy("entity", "word").agg(F.count(F.lit(1)).alias("together")))
+    held = contexts.select("row", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("holders"))
+    joint = cut(joint.join(held, "entity"))
     terms = broadcast_if_bounded(joint.select("word").distinct())
     frequency = (docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), WORD_SPLIT))).alias("word"))
                  .join(terms, "word", "left_semi").groupBy("word").agg(F.count(F.lit(1)).alias("documents")))
-    total = docs.count()
-    chance = F.least(F.col("together") / F.col("documents"), F.lit(1.0))
-    share = F.col("contexts") / F.lit(float(max(total, 1)))
+    share = F.col("holders") / F.lit(float(max(docs.count(), 1)))
+    chance = F.least((F.col("together") + PRIOR_DOCUMENTS * share) / (F.col("documents") + PRIOR_DOCUMENTS), F.lit(1.0))
     disclosure = F.when(share >= 1, 0.0).otherwise(1 - F.log(chance) / F.log(share))
-    return (joint.join(frequency, "word").groupBy("word").agg(F.max(disclosure).alias("disclosure"))
+    return (joint.join(frequency, "word").select("entity", "word", disclosure.alias("disclosure"))
             .where(F.col("disclosure") >= GENERALISE))
 
 
+def disclosing_words(docs: DataFrame, entities: DataFrame) -> DataFrame:
+    """Words that reveal any entity, with the most that they disclose of one: ``word, disclosure``."""
+    return entity_disclosures(docs, entities).groupBy("word").agg(F.max("disclosure").alias("disclosure"))
+
+
 def sensitive_spans(docs: DataFrame) -> DataFrame:
     """All personal data of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -112,14 +119,17 @@ def sensitive_spans(docs: DataFrame) -> DataFrame:
     found = found_entities(docs)
     words = cut(disclosing_words(docs, found.where(F.size("entities") > 0)))
     found = cut(found.select("doc_id", F.xxhash64("text").alias("text_key"), "entities"))
-    # Only texts that hold such a word are searched for its places.
-    held = (docs.select("text", F.explode(F.array_distinct(F.split(F.lower("text"), WORD_SPLIT))).alias("word"))
-            .join(broadcast_if_bounded(words), "word").groupBy("text")
+    # Only texts that hold such a word are searched for its places; up to then, their keys stand for them.
+    keyed = docs.select(F.xxhash64("text").alias("text_key"), F.lower("text").alias("text"))
+    held = (keyed.select("text_key", F.explode(F.array_distinct(F.split("text", WORD_SPLIT))).alias("word"))
+            .join(broadcast_if_bounded(words), "word").groupBy("text_key")
             .agg(F.map_from_entries(F.collect_set(F.struct("word", "disclosure"))).alias("held")))
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(F.map_keys("held"), "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    places = held.select(F.xxhash64("text").alias("text_key"), F.transform(matches(F.lower("text"), pattern), lambda t: F.struct(
+    terms = F.transform(matches(F.col("text"), pattern), lambda t: F.struct(
         F.when(F.element_at("held", t["value"]) >= REMOVE, "removed").otherwise("general").alias("kind"),
-        t["start"].alias("start"), t["end"].alias("end"), t["value"].alias("value"))).alias("terms"))
+        t["start"].alias("start"), t["end"].alias("end"), t["value"].alias("value")))
+    places = (keyed.join(broadcast_if_bounded(cut(held)), "text_key").select("text_key", terms.alias("terms"))
+              .groupBy("text_key").agg(F.first("terms").alias("terms")))
     outside = F.filter("terms", lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>")
     return found.join(places, "text_key", "left").select(

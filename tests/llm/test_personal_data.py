@@ -56,5 +56,18 @@ def test_disclosing_words_are_found_and_replaced(spark):
     assert rows[100].clean == texts[100]
 
 
+def test_entities_met_once_have_disclosing_words(spark):
+    # Invented: each address stands in one text only, or in exact copies of it, beside a name of its own.
+    common = "please send all of your questions about the order"
+    texts = [f"{common} {i}" for i in range(300)]
+    texts[0] = f"{common} to Zorbulon at z@mail.example"
+    texts[1:41] = [f"{common} to Quexitar at q@mail.example"] * 40
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    terms = {r.doc_id: {t.value for t in r.terms} for r in sensitive_spans(docs).collect()}
+    assert terms[0] == {"zorbulon"}
+    assert all(terms[i] == {"quexitar"} for i in range(1, 41))
+    assert not any(terms[i] for i in range(41, 300))
+
+
 def test_empty_table(spark):
     assert sensitive_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
