@@ -26,7 +26,8 @@ from salescope.llm.shared import cut, slices, whole_groups
 from salescope.llm.words import mix, sum_by, word_hashes
 
 THRESHOLD = 0.8
-MIN_WORDS = 5
+# Only lines without any word, such as blank ones and rules, are never compared: they structure a text.
+MIN_WORDS = 1
 # Counters of the word frequencies; words that share one only share their place in the order.
 COUNTERS = 1 << 18
 # Lines with a common prefix word that are compared in one task.
@@ -231,8 +232,9 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
 
     Lines are ordered by doc_id (null last) and line number. A line goes if the
     Jaccard similarity of its word set and an earlier line's is at least
-    ``threshold``. Lines with fewer than ``min_words`` different words always
-    stay, so null and empty texts lose nothing. Rows that repeat a doc_id share
+    ``threshold``; short lines, and lines of a script without spaces, which count
+    as one word a run, so go as copies. Lines with fewer than ``min_words`` (at
+    least 1) different words always stay, so null and empty texts lose nothing. Rows that repeat a doc_id share
     line numbers: equal lines at the same place in both are both kept. An empty
     table gives an empty result; further columns are ignored.
 

@@ -7,7 +7,7 @@ def words(line):
     return set("".join(c if c.isalnum() else " " for c in line.lower()).split())
 
 
-def brute(rows, threshold=0.8, least=5):
+def brute(rows, threshold=0.8, least=1):
     """Every line that has an earlier line at the threshold, by comparing all pairs."""
     last = 1 << 63
     lines = sorted((last if d is None else d, i, words(line)) for d, text in rows
@@ -68,5 +68,13 @@ def test_removal_keeps_columns_and_first_lines(spark):
         (1, f"{line}\nshort one", "a"), (2, "other", "b"), (4, None, "d"), (5, "", "e")]
 
 
+def test_copies_of_short_and_unspaced_lines_go(spark):
+    docs = spark.createDataFrame(
+        [(1, "All rights reserved.\n\n---\n今日は天気がいいので散歩に行きます。"), (2, "Home\nall rights reserved\n\n---\nnew"),
+         (3, "今日は天気がいいので散歩に行きます。\nHome\nHome page")], "doc_id long, text string")
+    assert pairs(repeated_lines(docs)) == [(2, 1), (3, 0), (3, 1)]
+    assert [r.text for r in without_repeated_lines(docs).orderBy("doc_id").collect()][1:] == ["Home\n\n---\nnew", "Home page"]
+
+
 def test_empty_table(spark):
     assert repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
