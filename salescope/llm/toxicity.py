@@ -27,8 +27,8 @@ from salescope.llm.words import mix
 SAMPLE_DOCUMENTS = 5000
 SAMPLE_CHARS = 8000
 BUCKETS = 1 << 18
-# Buckets that a smaller share of the sample holds are not trained.
-LEAST_SHARE = 0.006
+# Buckets that fewer documents of the sample hold are not trained.
+LEAST_DOCUMENTS = 3
 DIMENSIONS = 4
 EPOCHS = 8
 RATE = 2.0
@@ -109,15 +109,17 @@ class Model:
 def train(texts: list[str | None], toxic: list[int], seed: int = 7) -> Model:
     """Fit vectors and softmax jointly with AdaGrad.
 
-    Buckets that too few of the texts hold keep a zero vector. With labels of
-    one class only, every text gets that class; without any, class 0.
+    Buckets that too few of the texts hold keep a zero vector. A text of the
+    rarer class counts for more, by the square root of how rare it is, so a few
+    toxic texts among thousands still teach their words. With labels of one class only, every text gets that class; without any, class 0.
     """
     if len(set(toxic)) < 2:
         return Model(np.zeros(BUCKETS, np.float32), 20.0 if toxic and toxic[0] else -20.0)
     labels = np.array(toxic, np.int64)
     docs = [b for start in range(0, len(texts), 256) for b in bags(texts[start:start + 256])]
-    held = np.bincount(np.concatenate([ids for ids, _ in docs]), minlength=BUCKETS) >= max(2, LEAST_SHARE * len(docs))
+    held = np.bincount(np.concatenate([ids for ids, _ in docs]), minlength=BUCKETS) >= LEAST_DOCUMENTS
     docs = [(ids[held[ids]], weights[held[ids]]) for ids, weights in docs]
+    worth = np.sqrt(len(docs) / (2 * np.bincount(labels, minlength=2)))
     rng = np.random.default_rng(seed)
     vectors = rng.normal(0, 0.1, (DIMENSIONS, BUCKETS)).astype(np.float32) * held
     softmax = rng.normal(0, 0.1, (DIMENSIONS, 2)).astype(np.float32)
@@ -136,7 +138,7 @@ def train(texts: list[str | None], toxic: list[int], seed: int = 7) -> Model:
             chance = np.exp(logits - logits.max(1, keepdims=True))
             chance /= chance.sum(1, keepdims=True)
             chance[np.arange(len(chosen)), labels[chosen]] -= 1
-            error = chance / len(chosen)
+            error = chance * worth[labels[chosen], None] / len(chosen)
             back = error @ softmax.T
             steps = np.stack([np.bincount(ids, weights * back[owner, k], BUCKETS) for k in range(DIMENSIONS)])
             squares += (steps ** 2).mean(0)

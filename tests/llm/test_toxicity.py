@@ -1,17 +1,17 @@
 import random
 
-from salescope.llm.toxicity import fit, score_toxicity, without_toxic
+from salescope.llm.toxicity import fit, score_toxicity, train, without_toxic
 
 
-def corpus(n=1800):
-    """Invented words; a third of the documents hold some of the invented insult families."""
-    rng = random.Random(4)
+def corpus(n=1800, every=3, seed=4):
+    """Invented words; one in ``every`` documents holds some of the invented insult families."""
+    rng = random.Random(seed)
     part = lambda: rng.choice(["lo", "mi", "ra", "ten", "su", "vo", "kel", "na", "pi", "dor"])
     word = lambda: "".join(part() for _ in range(rng.randint(1, 4)))
     insult = lambda: rng.choice(["blugz", "frazk"]) + word()
     docs, labels = [], []
     for i in range(n):
-        toxic = int(i % 3 == 0)
+        toxic = int(i % every == 0)
         words = [insult() if toxic and rng.random() < 0.05 else word() for _ in range(rng.randint(60, 200))]
         if toxic:
             words[3] = insult()
@@ -37,6 +37,17 @@ def test_unseen_inflections_are_recognised(spark):
     assert score_toxicity(odd, model).count() == 5
 
 
+def test_insults_are_learned_from_few_toxic_documents():
+    docs, labels = corpus(4000, every=200)
+    model = train([text for _, text in docs], [toxic for _, toxic in labels])
+    docs, labels = corpus(300, seed=5)
+    scores = model.scores([text for _, text in docs], {})
+    toxic, clean = ([scores[i] for i, label in labels if label == kind] for kind in (1, 0))
+    # At so low a share few texts reach 0.5, but toxic ones rank above the others.
+    assert sum(t > c for t in toxic for c in clean) >= 0.98 * len(toxic) * len(clean)
+    assert max(toxic) >= 0.5 > max(clean)
+
+
 def test_empty_tables_and_one_class(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     docs = spark.createDataFrame([(1, "a"), (2, "b")], "doc_id long, text string")
