@@ -1,8 +1,8 @@
 """Near-duplicate documents: a Jaccard self-join on word n-grams.
 
-MinHash signatures are cut into the labels of an LSH forest. Two texts are
-compared if they share a long enough prefix in any tree; the prefix is
-shortened until pairs at the threshold are met with the wanted recall. Texts
+MinHash signatures are cut into bands, each hashed to one label. Two texts are
+compared if they share any label; the bands are as long as the wanted recall of
+pairs at the threshold allows, the same for all texts. Texts
 that meet, directly or through others, form a candidate group, and within each
 group every pair is verified exactly.
 
@@ -36,7 +36,7 @@ BLOCK_TEXTS = 2048
 
 def prefix_depth(threshold: float, trees: int = TREES, longest: int = LONGEST_PREFIX,
                  recall: float = TARGET_RECALL) -> int:
-    """The longest label prefix at which pairs at ``threshold`` still meet with ``recall``."""
+    """The most values a band may have so that pairs at ``threshold`` still meet with ``recall``."""
     depth = longest
     while depth > 1 and 1 - (1 - threshold ** depth) ** trees < recall:
         depth -= 1
@@ -44,7 +44,7 @@ def prefix_depth(threshold: float, trees: int = TREES, longest: int = LONGEST_PR
 
 
 def signer(width: int, trees: int, depth: int):
-    """Function from batches of (doc_id, text) to text keys and forest labels."""
+    """Function from batches of (doc_id, text) to text keys and band labels."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odd = (mix(np.arange(1, trees * depth + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
