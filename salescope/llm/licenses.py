@@ -48,9 +48,12 @@ WORD = re.compile(r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 
 
 def winnow(hashes: np.ndarray) -> np.ndarray:
-    """Positions of the least hash of every window; the rightmost where it repeats."""
+    """Positions of the least hash of every window; the rightmost where it repeats.
+
+    All positions of up to one window: a short notice with a changed word may keep any of its runs.
+    """
     if len(hashes) <= WINDOW:
-        return np.array([len(hashes) - 1 - int(hashes[::-1].argmin())]) if len(hashes) else np.zeros(0, np.int64)
+        return np.arange(len(hashes))
     windows = np.lib.stride_tricks.sliding_window_view(hashes, WINDOW)
     return np.unique(np.arange(len(windows)) + WINDOW - 1 - windows[:, ::-1].argmin(1))
 

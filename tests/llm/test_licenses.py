@@ -26,6 +26,14 @@ def test_alignment_covers_what_is_there():
         assert matched >= in_order(template, text) - 1 and 20 <= start < end <= 20 + len(text)
 
 
+def test_short_notices_with_a_changed_word(spark):
+    rows = [(1, "Contact us. All rights reserved."), (2, "Distributed under the MIT License"), (3, "Released under the MIT terms"),
+            (4, "Copyright. All rights reserved"), (5, "under the MIT roof")]
+    found = license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.coverage) for r in found) == [
+        (1, "All-rights-reserved", 0.75), (2, "MIT-short", 0.8), (3, "MIT-short", 0.8), (4, "All-rights-reserved", 1.0)]
+
+
 def test_notices_and_spans(spark):
     filler = "lorem ipsum dolor sit amet " * 20
     rows = [(1, f"{filler}\nLicensed under the Apache License, Version 2.0.\n{filler}"),
