@@ -6,13 +6,15 @@ with its production parameters to the whole table and shapes its result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm import (
-    decontaminate, html_text, jaccard_join, licenses, line_dedup, packing, personal_data, secrets, topk, toxicity,
+    decontaminate, html_text, jaccard_join, licenses, line_dedup, packing, personal_data, secrets, token_files, topk, toxicity,
 )
-from salescope.llm.shared import table
+from salescope.llm.shared import shared_folder, table
 
 
 def highest_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +72,10 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of documents that repeat an earlier line, with the line they repeat."""
     return line_dedup.repeated_lines(table(spark, folder, "documents"))
+
+
+def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, read back from the ORC files that hold them all."""
+    path = f"{shared_folder(spark)}/tokens-{uuid.uuid4().hex}"
+    token_files.write_tokens(table(spark, folder, "documents"), path)
+    return token_files.token_checksums(token_files.read_tokens(spark, path))
