@@ -14,10 +14,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from salescope.llm.shared import slices
 
@@ -26,31 +27,67 @@ END_OF_TEXT = 2
 STRIPE_BYTES = 64 << 20
 # Rows between two entries of the row index and of the Bloom filters.
 INDEX_ROWS = 1000
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
+WORDS_AT_ONCE = 20_000
+LINE_WORDS = 200
 SCHEMA = "file int, doc_id long, place long, n_tokens int, ids array<int>"
 
 
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has met.
 
-    The vocabulary's tokens never reach over white space, so the ids of a text
-    are those of its words. Special tokens in a text are ordinary text.
+    The vocabulary knows no upper case and its tokens never reach over white
+    space, so the ids of a text are those of its words. Special tokens in a
+    text are ordinary text. Row 0 of the known words is the end of a text.
     """
 
     def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        self.tokenizer, self.letters = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = self.letters.encode_special_tokens = True
+        # Words of letters alone are never split, so they need no search for parts and can be encoded by the line.
+        self.letters.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        ids = self.letters.get_vocab()
+        self.ends_word = np.zeros(max(ids.values()) + 1, bool)
+        self.ends_word[[i for token, i in ids.items() if token.endswith("</w>")]] = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = {None: 0}
+        self.ids = pa.array([[END_OF_TEXT]], pa.list_(pa.int32()))
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words."""
+        plain = [w for w in words if w.isalpha()]
+        lines = [" ".join(plain[at:at + LINE_WORDS]) for at in range(0, len(plain), LINE_WORDS)]
+        ids = [np.array(e.ids, np.int32) for e in self.letters.encode_batch_fast(lines, add_special_tokens=False)]
+        ids = np.concatenate([*ids, np.zeros(0, np.int32)])
+        ends = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1)
+        other = [w for w in words if not w.isalpha()]
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
+        self.known.update(zip(plain + other, range(len(self.known), len(self.known) + len(words))))
+        self.ids = pa.concat_arrays([self.ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
+                                     pa.array(found, self.ids.type)])
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, with the end id."""
+        text = pc.replace_substring(pc.ascii_lower(pc.fill_null(texts, "")), "\n", " ")
+        # A full stop or comma behind a word is a token of its own.
+        text = pc.replace_substring_regex(text, r"([a-z0-9])([.,]) ", r"\1 \2 ")
+        split = pc.split_pattern(text, " ")
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.to_pylist()
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (e.ids for e in found)))
-        known = self.known
-        return [np.array([i for word in words for i in known[word]] + [END_OF_TEXT], np.int32) for words in split]
+            self.forget()
+        new = [w for w in different if w not in self.known]
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            self.learn(new[at:at + WORDS_AT_ONCE])
+        row = np.array([self.known[w] for w in different], np.int32)[words.indices.to_numpy()]
+        ends = np.cumsum(pc.list_value_length(split).to_numpy())
+        found = self.ids.take(pa.array(np.insert(row, ends, 0)))
+        offsets = found.offsets.to_numpy()[np.append(0, ends + np.arange(1, len(ends) + 1))]
+        return pa.ListArray.from_arrays(pa.array(offsets - offsets[0]), found.flatten())
 
 
 def encoder(vocabulary):
@@ -60,15 +97,13 @@ def encoder(vocabulary):
         words = WordEncoder(vocabulary.value)
         file, place = TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text"):
-            ids = words.encode([t or "" for t in batch.column("text").to_pylist()])
-            sizes = np.array([len(i) for i in ids], np.int64)
-            ends = np.cumsum(sizes)
+            ids = words.encode(batch.column("text"))
+            sizes = pc.list_value_length(ids)
+            ends = place + np.cumsum(sizes.to_numpy(), dtype=np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(ids), file, np.int32)), batch.column("doc_id"), pa.array(place + ends - sizes),
-                 pa.array(sizes.astype(np.int32)),
-                 pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(np.concatenate(ids)))],
+                [pa.array(np.full(len(ids), file, np.int32)), batch.column("doc_id"), pa.array(ends - sizes.to_numpy()), sizes, ids],
                 ["file", "doc_id", "place", "n_tokens", "ids"])
-            place += int(ends[-1])
+            place = int(ends[-1])
 
     return encode
 
