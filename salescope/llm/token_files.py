@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ END_OF_TEXT = 2
 STRIPE_BYTES = 64 << 20
 # Rows between two entries of the row index and of the Bloom filters.
 INDEX_ROWS = 1000
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
 WORDS_AT_ONCE = 20_000
 LINE_WORDS = 200
 SCHEMA = "file int, doc_id long, place long, n_tokens int, ids array<int>"
@@ -59,12 +60,13 @@ class WordEncoder:
 
     def learn(self, words: list[str]) -> None:
         """Encode new words."""
-        plain = [w for w in words if w.isalpha()]
+        plain, other = [], []
+        for word in words:
+            (plain if word.isalpha() and (word.isascii() or normalize("NFC", word).lower().isalpha()) else other).append(word)
         lines = [" ".join(plain[at:at + LINE_WORDS]) for at in range(0, len(plain), LINE_WORDS)]
         ids = [np.array(e.ids, np.int32) for e in self.letters.encode_batch_fast(lines, add_special_tokens=False)]
         ids = np.concatenate([*ids, np.zeros(0, np.int32)])
         ends = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1)
-        other = [w for w in words if not w.isalpha()]
         found = [e.ids for e in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
         self.known.update(zip(plain + other, range(len(self.known), len(self.known) + len(words))))
         self.ids = pa.concat_arrays([self.ids, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)),
@@ -94,6 +96,7 @@ def encoder(vocabulary):
     """Function from documents, in their final order, to the rows of a file."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads would also keep more memory
         words = WordEncoder(vocabulary.value)
         file, place = TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text"):
