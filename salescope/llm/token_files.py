@@ -43,9 +43,10 @@ class WordEncoder:
     """
 
     def __init__(self, vocabulary: str):
-        self.tokenizer, self.letters = Tokenizer.from_str(vocabulary), Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = self.letters.encode_special_tokens = True
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = True
         # Words of letters alone are never split, so they need no search for parts and can be encoded by the line.
+        self.letters = Tokenizer(self.tokenizer.model)
         self.letters.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self.letters.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
@@ -76,7 +77,7 @@ class WordEncoder:
         """The ids of each text, with the end id."""
         text = pc.replace_substring(pc.ascii_lower(pc.fill_null(texts, "")), "\n", " ")
         # A full stop or comma behind a word is a token of its own.
-        text = pc.replace_substring_regex(text, r"([a-z0-9])([.,]) ", r"\1 \2 ")
+        text = pc.replace_substring_regex(text, r"([\pL\pN])([.,]) ", r"\1 \2 ")
         split = pc.split_pattern(text, " ")
         words = split.flatten().dictionary_encode()
         different = words.dictionary.to_pylist()
@@ -92,12 +93,19 @@ class WordEncoder:
         return pa.ListArray.from_arrays(pa.array(offsets - offsets[0]), found.flatten())
 
 
-def encoder(vocabulary):
-    """Function from documents, in their final order, to the rows of a file."""
+def encoder(shared):
+    """Function from documents, in their final order, to the rows of a file.
+
+    The broadcast dictionary ``shared`` stays in a Python worker over all its
+    tasks, which so go on with the words that earlier ones met.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads would also keep more memory
-        words = WordEncoder(vocabulary.value)
+        held = shared.value
+        if "encoder" not in held:
+            held["encoder"] = WordEncoder(held["vocabulary"])
+        words = held["encoder"]
         file, place = TaskContext.get().partitionId(), 0
         for batch in slices(batches, "text"):
             ids = words.encode(batch.column("text"))
@@ -121,9 +129,9 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_dir: str | None = None) -
     environment variable TOKENIZER_DIR) and is read on Spark's driver only.
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
-        vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": file.read()})
     (docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(encoder(vocabulary), SCHEMA).write
+     .mapInArrow(encoder(shared), SCHEMA).write
      .option("orc.stripe.size", STRIPE_BYTES).option("orc.row.index.stride", INDEX_ROWS)
      .option("orc.bloom.filter.columns", "doc_id").option("orc.bloom.filter.fpp", 0.01)
      .orc(path))
