@@ -8,11 +8,13 @@ the number of lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salescope.functions.measures import money_total, ratio, year_month_index
+from salescope.functions.quantiles import order_statistics
 from salescope.operators.marts import over_fact
+from salescope.session import stored_copy
 
 
 def _known_customers(fact: DataFrame) -> DataFrame:
@@ -86,6 +88,58 @@ def customer_cohort_retention(fact: DataFrame) -> DataFrame:
             .orderBy("cohort_year", "cohort_month", "month_offset"))
 
 
+def customer_rfm_scores(fact: DataFrame, groups: int = 5) -> DataFrame:
+    """Recency, frequency and spend of every customer, each scored from 1 (worst fifth) to 5.
+
+    A score is 1 plus the whole part of 5 times the share of customers who are
+    strictly worse. It rises where the sorted customers pass a fifth, so the
+    values at those four places decide all scores: they are searched for with
+    counts per value range, and no ranking over all customers is needed. Equal
+    values get equal scores. Revenue is compared with 15 digits.
+    """
+    known = _known_customers(fact)
+    per_customer = known.groupBy("customer_id").agg(
+        F.max("order_date").alias("last"), F.count_distinct("order_id").alias("orders"), F.sum("revenue").alias("revenue"))
+    latest = known.agg(F.max("order_date")).scalar()
+    scored = stored_copy(per_customer.select(
+        "customer_id", F.datediff(latest, F.col("last")).alias("recency_days"), "orders", "revenue"))
+    customers = scored.count()
+
+    def score(measure: Column) -> Column:
+        value = measure.cast("double")
+        # The k-th worst customer, for the smallest k that is a fifth, two fifths, ... of all.
+        places = [-(-step * customers // groups) - 1 for step in range(1, groups)] if customers else []
+        worst_first = order_statistics(scored.select(value.alias("value")), "value", places)
+        passed = [(value > worst_first[place]).cast("int") for place in places]
+        return sum(passed, F.lit(1)).cast("int")
+
+    return scored.select("*", score(-F.col("recency_days")).alias("recency_score"),
+                         score(F.col("orders")).alias("frequency_score"), score(F.col("revenue")).alias("monetary_score"))
+
+
+def repurchase_survival(fact: DataFrame) -> DataFrame:
+    """Share of purchases not yet followed by another, by days since (the Kaplan-Meier estimate).
+
+    A purchase is a customer's sales date. Those without a next one are
+    censored at the last date of all, so customers who may still return count
+    for as long as they were watched. First and later purchases are kept apart.
+    """
+    dates = _known_customers(fact).select("customer_id", "order_date").distinct()
+    own = Window.partitionBy("customer_id").orderBy("order_date")
+    ended = dates.select(
+        F.lag("order_date").over(own).isNotNull().alias("repeat_buyer"), F.lead("order_date").over(own).alias("next"), "order_date") \
+        .withColumn("days", F.datediff(F.coalesce("next", _known_customers(fact).agg(F.max("order_date")).scalar()), "order_date"))
+    by_days = ended.groupBy("repeat_buyer", "days").agg(
+        F.count("next").alias("returned"), F.count_if(F.col("next").isNull()).alias("censored"))
+    # One row per number of days: the windows run over a few thousand rows.
+    later = Window.partitionBy("repeat_buyer").orderBy(F.desc("days"))
+    sooner = Window.partitionBy("repeat_buyer").orderBy("days")
+    stay = 1 - ratio("returned", "at_risk")
+    return by_days.withColumn("at_risk", F.sum(F.col("returned") + F.col("censored")).over(later)).select(
+        "repeat_buyer", "days", "at_risk", "returned", "censored", F.product(stay).over(sooner).alias("not_returned_share")) \
+        .orderBy("repeat_buyer", "days")
+
+
 CUSTOMER_REVENUE_SUMMARY_SQL = over_fact("""
 SELECT customer_id, COUNT(DISTINCT order_id) AS orders, COUNT(*) AS lines,
        SUM(revenue) AS revenue, MIN(order_date) AS first_order_date,
@@ -129,3 +183,30 @@ SELECT CAST(c.cym // 12 AS INTEGER) AS cohort_year, CAST(c.cym % 12 + 1 AS INTEG
 FROM m JOIN c ON m.customer_id = c.customer_id JOIN s ON s.cym = c.cym
 GROUP BY c.cym, m.ym, s.cohort_customers ORDER BY 1, 2, 3
 """)
+
+CUSTOMER_RFM_SCORES_SQL = over_fact("""
+, c AS (
+  SELECT customer_id, MAX(order_date) AS last, COUNT(DISTINCT order_id) AS orders, SUM(revenue) AS revenue
+  FROM fact_sales WHERE customer_id IS NOT NULL GROUP BY customer_id),
+d AS (SELECT *, CAST((SELECT MAX(last) FROM c) - last AS INTEGER) AS recency_days FROM c)
+SELECT customer_id, recency_days, orders, revenue,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY recency_days DESC) - 1) // (SELECT COUNT(*) FROM c) AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY orders) - 1) // (SELECT COUNT(*) FROM c) AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (RANK() OVER (ORDER BY revenue) - 1) // (SELECT COUNT(*) FROM c) AS INTEGER) AS monetary_score
+FROM d
+""")
+
+REPURCHASE_SURVIVAL_SQL = over_fact("""
+, p AS (SELECT DISTINCT customer_id, order_date FROM fact_sales WHERE customer_id IS NOT NULL),
+e AS (
+  SELECT LAG(order_date) OVER w IS NOT NULL AS repeat_buyer, LEAD(order_date) OVER w AS next, order_date
+  FROM p WINDOW w AS (PARTITION BY customer_id ORDER BY order_date)),
+d AS (
+  SELECT repeat_buyer, CAST(COALESCE(next, (SELECT MAX(order_date) FROM p)) - order_date AS INTEGER) AS days,
+         COUNT(next) AS returned, COUNT(*) - COUNT(next) AS censored
+  FROM e GROUP BY 1, 2),
+r AS (SELECT *, SUM(returned + censored) OVER (PARTITION BY repeat_buyer ORDER BY days DESC) AS at_risk FROM d)
+SELECT repeat_buyer, days, CAST(at_risk AS BIGINT) AS at_risk, returned, censored,
+       PRODUCT(1 - CAST(returned AS DOUBLE) / at_risk) OVER (PARTITION BY repeat_buyer ORDER BY days) AS not_returned_share
+FROM r ORDER BY repeat_buyer, days
+""")

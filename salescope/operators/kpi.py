@@ -15,8 +15,9 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescope.functions.measures import as_double, money_total, ratio
+from salescope.functions.measures import MONEY_TOTAL, as_double, money_total, ratio
 from salescope.operators.marts import over_fact
+from salescope.session import stored_copy
 
 log = logging.getLogger(__name__)
 
@@ -214,6 +215,25 @@ def warn_if_stale(freshness: DataFrame) -> bool:
     return stale
 
 
+def _orders_by_category(fact: DataFrame) -> DataFrame:
+    """The fact reduced to one row per order and category, stored once for several sums over time."""
+    return stored_copy(fact.groupBy("order_id", "customer_id", "order_date", "product_category").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue")))
+
+
+def _daily_increments(orders: DataFrame) -> DataFrame:
+    """What each sales date adds: lines, revenue, and orders and customers never seen before."""
+    def first_seen(key: str, name: str) -> DataFrame:
+        return (orders.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("order_date").alias("order_date"))
+                .groupBy("order_date").agg(F.count(F.lit(1)).alias(name)))
+
+    daily = orders.groupBy("order_date").agg(
+        F.sum("lines").alias("lines"), money_total("revenue").alias("daily_revenue"))
+    return (daily.join(first_seen("order_id", "new_orders"), "order_date", "left")
+            .join(first_seen("customer_id", "new_customers"), "order_date", "left")
+            .fillna(0, ["new_orders", "new_customers"]))
+
+
 def kpi_backfill(fact: DataFrame, threshold: float = DROP_THRESHOLD) -> DataFrame:
     """The KPI snapshot as of the end of each past sales date.
 
@@ -222,15 +242,8 @@ def kpi_backfill(fact: DataFrame, threshold: float = DROP_THRESHOLD) -> DataFram
     are a running sum of the days each category's cumulative revenue turns
     zero or non-zero. All running sums run over date-level rows.
     """
-    daily = fact.groupBy("order_date").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("daily_revenue"))
-    first_orders = (fact.groupBy("order_id").agg(F.min("order_date").alias("order_date"))
-                    .groupBy("order_date").agg(F.count(F.lit(1)).alias("new_orders")))
-    first_customers = (fact.filter(F.col("customer_id").isNotNull())
-                       .groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
-                       .groupBy("order_date").agg(F.count(F.lit(1)).alias("new_customers")))
-
-    by_category = fact.groupBy("product_category", "order_date").agg(
+    orders = _orders_by_category(fact)
+    by_category = orders.groupBy("product_category", "order_date").agg(
         F.sum("revenue").alias("revenue"))
     cat_window = Window.partitionBy("product_category").orderBy("order_date")
     zero_now = F.coalesce(
@@ -242,15 +255,13 @@ def kpi_backfill(fact: DataFrame, threshold: float = DROP_THRESHOLD) -> DataFram
              .groupBy("order_date").agg(F.sum("delta").alias("zero_delta")))
 
     running = Window.orderBy("order_date").rowsBetween(Window.unboundedPreceding, 0)
-    days = (_with_trailing_parts(daily)
-            .join(first_orders, "order_date", "left")
-            .join(first_customers, "order_date", "left")
+    days = (_with_trailing_parts(_daily_increments(orders))
             .join(turns, "order_date", "left")
             .withColumn("total_rows", F.sum("lines").over(running).cast("bigint"))
             .withColumn("distinct_orders",
-                        F.sum(F.coalesce("new_orders", F.lit(0))).over(running).cast("bigint"))
+                        F.sum("new_orders").over(running).cast("bigint"))
             .withColumn("customer_count",
-                        F.sum(F.coalesce("new_customers", F.lit(0))).over(running).cast("bigint"))
+                        F.sum("new_customers").over(running).cast("bigint"))
             .withColumn("cum_revenue", F.sum("daily_revenue").over(running))
             .withColumn("zero_revenue_category_count",
                         F.sum(F.coalesce("zero_delta", F.lit(0))).over(running).cast("bigint")))
@@ -267,6 +278,42 @@ def kpi_backfill(fact: DataFrame, threshold: float = DROP_THRESHOLD) -> DataFram
         "zero_revenue_category_count").orderBy("as_of_date")
 
 
+DRIFTING_KPIS = ["total_rows", "distinct_orders", "total_revenue", "customer_count"]
+
+
+def kpi_history_drift(history: DataFrame, fact: DataFrame, threshold: str = "0.5") -> DataFrame:
+    """KPIs that moved between consecutive runs by more than the new sales days explain.
+
+    ``history`` holds one row per earlier run. What new days explain is the
+    difference of the KPI's running total at the two runs' latest sales dates,
+    found by an as-of join: each run takes the totals of the last sales date up
+    to its own. A KPI has drifted if the rest of its change exceeds
+    ``threshold`` times that; without new sales days, any movement is drift.
+    """
+    money = lambda column: F.col(column).cast(MONEY_TOTAL).alias(column)
+    adds = _daily_increments(_orders_by_category(fact)).select(
+        F.col("order_date").alias("at"), F.col("lines").alias("total_rows"), F.col("new_orders").alias("distinct_orders"),
+        F.col("daily_revenue").alias("total_revenue"), F.col("new_customers").alias("customer_count"))
+    runs = history.select(F.col("latest_order_date").alias("at"), "run_ts", F.struct(*map(money, DRIFTING_KPIS)).alias("recorded"))
+    # Dates and runs in one order: a few thousand rows. A run stands after its date's sales.
+    up_to = Window.orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    running = F.struct(*(F.coalesce(F.sum(k).over(up_to), F.lit(0)).cast(MONEY_TOTAL).alias(k) for k in DRIFTING_KPIS))
+    known = adds.unionByName(runs, allowMissingColumns=True).select("run_ts", "recorded", running.alias("running")) \
+        .filter(F.col("run_ts").isNotNull())
+    before = {c: F.lag(c).over(Window.orderBy("run_ts")).alias(f"previous_{c}") for c in known.columns}
+    paired = known.select("*", *before.values()).filter(F.col("previous_run_ts").isNotNull())
+    values = paired.select("run_ts", "previous_run_ts", F.explode(F.array(*(
+        F.struct(F.lit(k).alias("kpi"), F.col("previous_recorded")[k].alias("previous_value"), F.col("recorded")[k].alias("current_value"),
+                 (F.col("running")[k] - F.col("previous_running")[k]).cast(MONEY_TOTAL).alias("explained_change"))
+        for k in DRIFTING_KPIS))).alias("k"))
+    change = (F.col("current_value") - F.col("previous_value")).cast(MONEY_TOTAL)
+    return (values.select("run_ts", "previous_run_ts", "k.*").withColumn("change", change)
+            .withColumn("unexplained_change", (F.col("change") - F.col("explained_change")).cast(MONEY_TOTAL))
+            .select("run_ts", "previous_run_ts", "kpi", "previous_value", "current_value", "change", "explained_change",
+                    "unexplained_change", (F.abs("unexplained_change") > F.abs("explained_change")
+                                           * F.lit(threshold).cast("decimal(8,4)")).alias("drifted")))
+
+
 BASE_KPI_SQL = over_fact("""
 SELECT COUNT(*) AS total_rows,
        COUNT(*) FILTER (WHERE revenue IS NULL) AS null_revenue_rows,
@@ -400,3 +447,25 @@ SELECT cum.d AS as_of_date, cum.total_rows, cum.distinct_orders,
 FROM cum JOIN tr ON tr.order_date = cum.d JOIN zc ON zc.d = cum.d
 ORDER BY as_of_date
 """)
+
+KPI_HISTORY_DRIFT_SQL = over_fact("""
+, r AS (
+  SELECT run_ts, LAG(run_ts) OVER w AS previous_run_ts, h AS now, LAG(h) OVER w AS before
+  FROM kpi_history h WINDOW w AS (ORDER BY run_ts)),
+t AS (
+  SELECT latest_order_date AS up_to, COUNT(f.order_id) AS total_rows, COUNT(DISTINCT f.order_id) AS distinct_orders,
+         COALESCE(SUM(f.revenue), 0) AS total_revenue, COUNT(DISTINCT f.customer_id) AS customer_count
+  FROM (SELECT DISTINCT latest_order_date FROM kpi_history) LEFT JOIN fact_sales f ON f.order_date <= latest_order_date
+  GROUP BY 1),
+k AS (
+  SELECT run_ts, previous_run_ts, UNNEST(['total_rows', 'distinct_orders', 'total_revenue', 'customer_count']) AS kpi,
+         UNNEST([before.total_rows, before.distinct_orders, before.total_revenue, before.customer_count]) AS previous_value,
+         UNNEST([now.total_rows, now.distinct_orders, now.total_revenue, now.customer_count]) AS current_value,
+         UNNEST([b.total_rows - a.total_rows, b.distinct_orders - a.distinct_orders, b.total_revenue - a.total_revenue,
+                 b.customer_count - a.customer_count]) AS explained_change
+  FROM r JOIN t a ON a.up_to = before.latest_order_date JOIN t b ON b.up_to = now.latest_order_date)
+SELECT run_ts, previous_run_ts, kpi, previous_value, current_value, current_value - previous_value AS change, explained_change,
+       current_value - previous_value - explained_change AS unexplained_change,
+       ABS(current_value - previous_value - explained_change) > 0.5 * ABS(explained_change) AS drifted
+FROM k
+""")

@@ -224,6 +224,20 @@ UNION ALL SELECT 'missing_category', missing_category FROM r
 
 
 
+def line_total_mismatches(fact: DataFrame, tolerance: str = "0.01") -> DataFrame:
+    """Fact rows whose revenue differs from quantity, price and discount by more than ``tolerance``.
+
+    A row with a NULL discount cannot be checked. The stored revenue is
+    reported as it is, with what it should be.
+    """
+    expected = (F.col("order_qty") * F.col("unit_price") * (1 - F.col("unit_price_discount"))).cast("decimal(38,6)")
+    difference = (F.col("revenue") - F.col("expected_revenue")).cast("decimal(38,6)")
+    return fact.select("order_id", "line_id", "order_date", "product_id", "order_qty", "unit_price", "unit_price_discount",
+                       "revenue", expected.alias("expected_revenue")) \
+        .withColumn("difference", difference) \
+        .filter(F.abs("difference") > F.lit(tolerance).cast("decimal(38,6)"))
+
+
 def table_preview(fact: DataFrame, n: int = 5) -> DataFrame:
     """The first n fact rows in a stated order, with the fact's row and column counts.
 
@@ -243,3 +257,11 @@ SELECT *, (SELECT COUNT(*) FROM fact_sales) AS n_rows, 14 AS n_columns FROM fact
 ORDER BY order_id ASC NULLS FIRST, line_id ASC NULLS FIRST, ORDER_REST LIMIT 5
 """.replace("ORDER_REST", ", ".join(f"{c} ASC NULLS FIRST" for c in FACT_COLUMNS
                                     if c not in ("order_id", "line_id"))))
+
+LINE_TOTAL_MISMATCHES_SQL = over_fact("""
+, e AS (
+  SELECT *, CAST(order_qty * unit_price * (1 - unit_price_discount) AS DECIMAL(38, 6)) AS expected_revenue FROM fact_sales)
+SELECT order_id, line_id, order_date, product_id, order_qty, unit_price, unit_price_discount, revenue,
+       expected_revenue, revenue - expected_revenue AS difference
+FROM e WHERE ABS(revenue - expected_revenue) > 0.01
+""")

@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import (
-    basket, customers, distribution, enrich, incremental, kpi, marts, quality, reports,
+    basket, change_points, customers, dashboard, distribution, enrich, forecast, incremental, kpi, marts, quality, recommend,
+    reports, sketches,
 )
 from salescope.plans import daily_run
+from salescope.schemas import KPI_HISTORY
 from salescope.session import job_output
 from salescope.streaming import fact_stream
 from salescope.sources import load_sources, table_inventory as list_tables, register_sources
-from salescope.sources import validate_sources
+from salescope.sources import read_table, validate_sources
 from salescope.sources import ingest_sources as ingest
 
 
@@ -434,3 +436,52 @@ def category_price_bands(spark: SparkSession, folder: str) -> DataFrame:
 def restatement_impact(spark: SparkSession, folder: str) -> DataFrame:
     """Sales dates whose latest-version revenue changed after the last order time."""
     return incremental.restatement_impact(sources(spark, folder))
+
+
+def line_total_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows whose revenue disagrees with quantity, price and discount."""
+    return quality.line_total_mismatches(fact(spark, folder))
+
+
+def dashboard_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, orders, customers and AOV at every level of time, category and territory group."""
+    return dashboard.dashboard_cube(fact(spark, folder))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and spend scores of every customer."""
+    return customers.customer_rfm_scores(fact(spark, folder))
+
+
+def repurchase_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of purchases not yet followed by another, by days since."""
+    return customers.repurchase_survival(fact(spark, folder))
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Five products per customer that they have not bought yet."""
+    src = load_sources(spark, folder, with_replies=False)
+    return recommend.product_recommendations(marts.fact_sales(src), src.product)
+
+
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per product for the next twelve months, with a backtest."""
+    return forecast.demand_forecast(fact(spark, folder))
+
+
+def kpi_history_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """KPIs that moved between recorded runs by more than new sales days explain."""
+    history = read_table(spark, f"{folder.rstrip('/')}/kpi_history.parquet", KPI_HISTORY, "kpi_history")
+    return kpi.kpi_history_drift(history, fact(spark, folder))
+
+
+def revenue_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Segments of steady daily revenue per territory group."""
+    return change_points.revenue_change_points(fact(spark, folder))
+
+
+def distinct_customer_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores a sketch of each day's customers; distinct customers of every period of months."""
+    store = job_output(spark, "distinct_customer_sketches", folder)
+    sketches.store_daily_sketches(fact(spark, folder), store)
+    return sketches.customers_by_period(spark, store)

@@ -89,6 +89,12 @@ KPI_SNAPSHOT = _schema(
 
 KPI_SUMMARY = T.StructType([T.StructField("run_ts", T.TimestampType(), True), *KPI_SNAPSHOT.fields])
 
+# Columns of the KPI history that the drift check reads; money is exact there.
+KPI_HISTORY = _schema(
+    ("run_ts", TS), ("total_rows", LONG), ("distinct_orders", LONG), ("total_revenue", T.DecimalType(28, 4)),
+    ("customer_count", LONG), ("latest_order_date", DATE),
+)
+
 RUN_LOG = _schema(
     ("run_ts", T.TimestampType()), ("pipeline_name", STR), ("status", STR), ("message", STR),
 )

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job of this library relies on: ANSI arithmetic, adaptive
 # execution (runtime coalescing and skew-join splitting), UTC session time.
@@ -44,6 +46,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
+def stored_copy(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to the shared folder and go on from the file.
+
+    For a reduced table that several later steps read: the steps before run
+    once, and a lost executor does not repeat them.
+    """
+    path = f"{shared_dir(df.sparkSession).rstrip('/')}/copy-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession) -> str:
     """Where jobs without an explicit target write their tables and extracts.
 

@@ -10,7 +10,7 @@ import duckdb
 
 SOURCE_NAMES = [
     "order_header", "order_detail", "product", "product_subcategory", "product_category",
-    "sales_territory", "classify_reply",
+    "sales_territory", "classify_reply", "kpi_history",
 ]
 
 

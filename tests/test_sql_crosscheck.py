@@ -5,12 +5,12 @@ import pytest
 from compare import assert_matches_sql
 from conftest import data
 from salescope.operators import (
-    basket, customers, distribution, enrich, incremental, kpi, marts, quality, reports,
+    basket, customers, dashboard, distribution, enrich, incremental, kpi, marts, quality, reports,
 )
 from salescope.plans import daily_run, jobs
 from salescope.sources import tables
 
-MODULES = [marts, quality, reports, kpi, distribution, customers, basket, enrich, incremental,
+MODULES = [dashboard, marts, quality, reports, kpi, distribution, customers, basket, enrich, incremental,
            tables, daily_run]
 
 
