@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.measures import ratio
 from salescope.operators.marts import over_fact
+from salescope.session import stored_copy
 
 
 def category_bundle_pairs(fact: DataFrame) -> DataFrame:
@@ -26,15 +27,13 @@ def category_bundle_pairs(fact: DataFrame) -> DataFrame:
     entries = F.concat(pairs, F.transform("held", lambda a: entry(a, none)), F.array(entry(none, none)))
     counts = (sets.select("orders", F.explode(entries).alias("e")).groupBy("e.a", "e.b")
               .agg(F.sum("orders").alias("n")))
-    is_pair, is_single = F.col("b").isNotNull(), F.col("a").isNotNull() & F.col("b").isNull()
-    whole = counts.agg(
-        F.collect_list(F.when(is_pair, F.struct("a", "b", "n"))).alias("pairs"),
-        F.map_from_entries(F.collect_list(F.when(is_single, F.struct("a", "n")))).alias("alone"),
-        F.max(F.when(F.col("a").isNull(), F.col("n"))).alias("total"))
-    long = whole.select(F.explode("pairs").alias("p"), "alone", "total").select(
-        F.col("p.a").alias("category_a"), F.col("p.b").alias("category_b"), F.col("p.n").alias("orders_with_both"),
-        F.element_at("alone", F.col("p.a")).alias("orders_with_a"),
-        F.element_at("alone", F.col("p.b")).alias("orders_with_b"), "total")
+    counts = stored_copy(counts)
+    alone = counts.filter(F.col("a").isNotNull() & F.col("b").isNull()).select("a", F.col("n").alias("orders_alone"))
+    named = lambda category, orders: alone.select(F.col("a").alias(category), F.col("orders_alone").alias(orders))
+    long = (counts.filter(F.col("b").isNotNull())
+            .select(F.col("a").alias("category_a"), F.col("b").alias("category_b"), F.col("n").alias("orders_with_both"))
+            .join(named("category_a", "orders_with_a"), "category_a").join(named("category_b", "orders_with_b"), "category_b")
+            .withColumn("total", counts.filter(F.col("a").isNull()).agg(F.max("n")).scalar()))
     total = F.col("total")
     support = ratio("orders_with_both", total)
     lift = F.try_divide(support, ratio("orders_with_a", total) * ratio("orders_with_b", total))

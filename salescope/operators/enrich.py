@@ -83,7 +83,7 @@ def predict_missing_category(src: Sources, num_features: int = 1 << 12,
     multinomial naive Bayes model is fitted with Spark ML (one aggregation
     pass, so training cost grows linearly with the catalogue). Returns every
     product whose category does not resolve with its predicted category and
-    the model's confidence.
+    the model's confidence; both are NULL if no category resolves at all.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
@@ -104,6 +104,9 @@ def predict_missing_category(src: Sources, num_features: int = 1 << 12,
         F.log1p(F.coalesce(F.col("list_price").cast("double"), F.lit(0.0))).alias("log_price"))
     labeled = data.filter(F.col("product_category").isNotNull())
     unlabeled = data.filter(F.col("product_category").isNull())
+    if labeled.isEmpty():
+        return unlabeled.select("product_id", "product_name", F.lit(None).cast("string").alias("predicted_category"),
+                                F.lit(None).cast("double").alias("confidence"))
 
     label = StringIndexer(inputCol="product_category", outputCol="label")
     tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}_]+")

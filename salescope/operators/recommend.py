@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from salescope.functions.measures import ratio
 from salescope.session import stored_copy
 
-NEIGHBOURS = 50
+NEIGHBOURS = 20
 # Customers added to a product's own when shares are taken, so that a few common buyers prove little.
 PRIOR_CUSTOMERS = 20
 # How much a product's general popularity counts beside the votes of the purchases.
-POPULARITY = 1.0
+POPULARITY = 0.3
 
 
 def _neighbours(customers: DataFrame, buyers: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import sys
 
 from salescope.plans import daily_run, jobs
 from salescope.session import build_session
-from salescope.sources import load_sources, validate_sources
+from salescope.sources import load_sources
 
 
 def job_names() -> list[str]:
@@ -47,15 +47,10 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     spark = build_session("salescope")
     if args.command == "daily-run":
-        src = validate_sources(load_sources(spark, args.sources))
-        try:
-            row = daily_run.daily_sales_run(spark, src, args.out, as_of=args.as_of,
-                                            threshold=args.threshold).first()
-        except Exception as error:
-            logging.error("daily run failed: %s", error)
-            return 1
+        row = daily_run.daily_sales_run(spark, load_sources(spark, args.sources), args.out, as_of=args.as_of,
+                                        threshold=args.threshold).first()
         logging.info("daily run %s: %s", row["status"], row["message"])
-        return 0
+        return 0 if row["status"] == "SUCCESS" else 1
     result = getattr(jobs, args.name)(spark, args.sources)
     if args.write:
         result.write.mode("overwrite").parquet(args.write)

@@ -2,18 +2,16 @@
 
 Order of work in ``daily_sales_run``:
 
-1. The fact is built once and persisted. Cleaning checks (reported, never
-   gating), the KPI snapshot (one row) and the freshness warning are
-   computed as concurrent jobs; the four gates are evaluated on the
-   snapshot. No write happens before the gates are known.
-3. A failed gate writes a ``FAILED`` run-log row naming the gate and
-   raises ``GateFailure``: no KPI row, marts and extracts stay as they were.
-4. Otherwise the marts are published as named tables (replacing earlier
-   versions, three concurrent writes), one KPI row is appended to the
-   history, the three CSV extracts are overwritten (three concurrent
-   writes), and a ``SUCCESS`` row is appended to the run log. A
-   failure after the KPI append logs ``FAILED`` and re-raises; the KPI row
-   stays, as in a plain append.
+1. The three marts are published as named tables, replacing earlier versions,
+   while the cleaning checks run. Everything after reads the published tables,
+   so the fact is built once and a lost executor costs no more than a scan.
+2. The KPI snapshot (one row) and its freshness are computed. Stale data only
+   warns. The four gates are tested in order before anything else is written.
+3. If all pass, one KPI row is appended to the history and the three CSV
+   extracts are overwritten (three concurrent writes).
+4. One run-log row is appended and returned: ``SUCCESS``, or ``FAILED`` with the
+   failed gate or the error. Nothing is raised. After a failed gate, the KPI
+   history and the extracts are as they were; a failed export leaves the KPI row.
 """
 
 from __future__ import annotations
@@ -23,13 +21,12 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 from typing import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import kpi, marts, quality
 from salescope.schemas import KPI_SNAPSHOT, KPI_SUMMARY, RUN_LOG
-from salescope.sources import Sources
+from salescope.sources import Sources, validate_sources
 
 log = logging.getLogger(__name__)
 
@@ -152,48 +149,42 @@ def daily_sales_run(spark: SparkSession, src: Sources, out_dir: str,
                     pipeline_name: str = PIPELINE_NAME) -> DataFrame:
     """Run the daily batch over ``src``, writing below ``out_dir``; return the run-log row.
 
-    Raises ``GateFailure`` when a hard gate fails, and re-raises any other
-    error, in both cases after logging FAILED. Cleaning checks only report: one
-    that breaks is logged, and the run goes on.
+    A failure, be it a gate, a missing table or a broken write, is logged as
+    FAILED and not raised. Cleaning checks only report: one that breaks is
+    logged, and the run goes on.
     """
     run_ts = run_ts or dt.datetime.now()
-    as_of = as_of or dt.date.today()
     out_dir = out_dir.rstrip("/")
-    run_log = f"{out_dir}/pipeline_run_log"
-    fact = None
+    try:
+        _check_and_publish(spark, src, out_dir, run_ts, as_of or dt.date.today(), threshold)
+        status, message = "SUCCESS", SUCCESS_MESSAGE
+    except Exception as error:
+        log.exception("the daily run failed")
+        status, message = "FAILED", str(error)
+    return append_run_log(spark, f"{out_dir}/pipeline_run_log", pipeline_name, status, message, run_ts)
+
 
-    def checks() -> list[Row]:
+def _check_and_publish(spark: SparkSession, src: Sources, out_dir: str, run_ts: dt.datetime, as_of: dt.date,
+                       threshold: float) -> None:
+    """All steps of the daily run but its log row; raises at the first that fails."""
+    def checks() -> None:
         try:
-            return quality.cleaning_checks(src).collect()
+            for check in quality.cleaning_checks(src).collect():
+                log.info("cleaning check %s: %s", check["check"], check["flagged"])
         except Exception:
             log.exception("the cleaning checks broke; the run goes on without them")
-            return []
 
-    try:
-        fact = marts.fact_sales(src).persist(StorageLevel.MEMORY_AND_DISK)
-        # Read-only work first, as concurrent jobs: checks, snapshot, freshness.
-        checked, snapshot, freshness = run_concurrently([
-            checks,
-            lambda: snapshot_row(fact, threshold),
-            lambda: kpi.freshness_check(fact, as_of).collect(),
-        ])
-        for check in checked:
-            log.info("cleaning check %s: %s", check["check"], check["flagged"])
-        kpi.warn_if_stale(spark.createDataFrame(freshness, "latest_order_date date, as_of date, "
-                                                "age_days int, stale boolean"))
-        snapshot_df = spark.createDataFrame([tuple(snapshot)], KPI_SNAPSHOT)
-        kpi.check_gates(kpi.validation_gates(snapshot_df))
-        built = build_marts(src, fact)
-        publish_marts(spark, built, f"{out_dir}/marts").collect()
-        append_kpi_summary(spark, snapshot, f"{out_dir}/kpi_summary", run_ts)
-        export_mart_extracts(spark, built, f"{out_dir}/extracts")
-    except Exception as error:
-        append_run_log(spark, run_log, pipeline_name, "FAILED", str(error), run_ts)
-        raise
-    finally:
-        if fact is not None:
-            fact.unpersist()
-    return append_run_log(spark, run_log, pipeline_name, "SUCCESS", SUCCESS_MESSAGE, run_ts)
+    validate_sources(src)
+    run_concurrently([checks, lambda: publish_marts(spark, build_marts(src), f"{out_dir}/marts")])
+    published = {name: spark.read.parquet(f"{out_dir}/marts/{name}") for name in MART_NAMES}
+    fact = published["fact_sales"]
+    snapshot, _ = run_concurrently([
+        lambda: snapshot_row(fact, threshold),
+        lambda: kpi.warn_if_stale(kpi.freshness_check(fact, as_of)),
+    ])
+    kpi.check_gates(kpi.validation_gates(spark.createDataFrame([tuple(snapshot)], KPI_SNAPSHOT)))
+    append_kpi_summary(spark, snapshot, f"{out_dir}/kpi_summary", run_ts)
+    export_mart_extracts(spark, published, f"{out_dir}/extracts")
 
 
 _MART_COUNTS = """

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from conftest import data
+from handmade import star
 from salescope import schemas
 from salescope.functions.classify import submit_with_retries
 from salescope.operators import enrich
@@ -121,3 +122,10 @@ def test_one_submission_per_distinct_content_and_attempt(spark):
     assert attempts == {"busy a": 3, "calm": 1, "busy b": 3, "": 1}
     assert calls.value == sum(attempts.values())
     assert all(r["job_id"] and r["error"] is None for r in out)
+
+
+def test_prediction_without_products_or_categories(spark):
+    src = star(spark)
+    assert enrich.predict_missing_category(src.replace(product=src.product.limit(0))).count() == 0
+    found = enrich.predict_missing_category(src.replace(product_category=src.product_category.limit(0))).collect()
+    assert len(found) == 3 and {r.predicted_category for r in found} == {None}

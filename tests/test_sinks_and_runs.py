@@ -3,13 +3,11 @@
 import datetime as dt
 import os
 
-import pytest
-
 from compare import assert_same_rows, rows_of_spark
 from handmade import star
 from salescope import schemas
-from salescope.operators import kpi
 from salescope.plans import daily_run
+from salescope.sources import load_sources
 
 
 def test_csv_round_trip_and_format(spark, scratch_dir):
@@ -38,18 +36,35 @@ def test_publish_twice_gives_same_tables(spark, scratch_dir):
     assert spark.table("fact_sales").count() == 6
 
 
-def test_failed_gate_logs_and_raises_without_writes(spark, scratch_dir):
+def run(spark, src, folder, **options):
+    row = daily_run.daily_sales_run(spark, src, folder, dt.datetime(2024, 3, 1, 6, 0), dt.date(2024, 2, 3), **options).first()
+    assert spark.read.parquet(f"{folder}/pipeline_run_log").filter("run_ts is not null").collect()[-1]["status"] == row["status"]
+    return row["status"], row["message"]
+
+
+def test_failed_gate_publishes_marts_and_nothing_else(spark, scratch_dir):
     src = star(spark)  # its last sales day falls far below the trailing mean
-    run_ts = dt.datetime(2024, 3, 1, 6, 0)
-    with pytest.raises(kpi.GateFailure, match="Revenue dropped"):
-        daily_run.daily_sales_run(spark, src, scratch_dir, run_ts, dt.date(2024, 2, 3))
-    log = spark.read.parquet(f"{scratch_dir}/pipeline_run_log").collect()
-    assert [(r["status"], r["message"]) for r in log] == [
-        ("FAILED", "Revenue dropped significantly vs previous 7-day average")]
+    assert run(spark, src, scratch_dir) == ("FAILED", "Revenue dropped significantly vs previous 7-day average")
+    assert spark.read.parquet(f"{scratch_dir}/pipeline_run_log").count() == 1
+    assert spark.read.parquet(f"{scratch_dir}/marts/fact_sales").count() == 6
     assert not os.path.exists(f"{scratch_dir}/kpi_summary")
     assert not os.path.exists(f"{scratch_dir}/extracts")
 
 
+def test_broken_export_is_logged_after_the_kpi_row(spark, scratch_dir, monkeypatch):
+    def broken(df, path):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(daily_run, "write_csv_extract", broken)
+    assert run(spark, star(spark), scratch_dir, threshold=0.05) == ("FAILED", "disk full")
+    assert spark.read.parquet(f"{scratch_dir}/kpi_summary").count() == 1
+
+
+def test_missing_table_is_logged(spark, scratch_dir):
+    status, message = run(spark, load_sources(spark, f"{scratch_dir}/nowhere"), scratch_dir)
+    assert status == "FAILED" and "order_header" in message
+
+
 def test_successful_run_appends_and_exports(spark, scratch_dir):
     src = star(spark)
     run_ts = dt.datetime(2024, 3, 1, 6, 0)
