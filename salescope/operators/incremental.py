@@ -82,42 +82,22 @@ def accepted_from(target: str, spark: SparkSession) -> DataFrame:
 class LineStore:
     """Order lines kept under ``path``; the latest version of each line counts.
 
-    A merge appends its batch, so it costs what the batch costs, however its
-    line ids are spread. Reading takes the latest version per line. When
-    superseded versions may outnumber the current ones, the merge also writes
-    the current ones to a new generation, which counts once it is logged; on
-    average that adds a constant factor to what merges write. Older generations
-    stay on disk until an operator removes them. One writer merges at a time (a
+    A merge appends its batch as Parquet, so it costs what the batch costs.
+    Reading takes the latest version per line. One writer merges at a time (a
     daily job or one streaming query); readers may run alongside it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, least_compacted: int = 1_000_000):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
-        self.log_path = f"{self.path}/generations"
-        self.least_compacted = least_compacted
-
-    def _generation(self) -> tuple[int, int]:
-        """Number of the current generation and the lines it began with."""
-        try:
-            log = self.spark.read.schema("generation int, lines bigint").parquet(self.log_path)
-        except AnalysisException:
-            return 0, 0
-        return log.agg(F.max(F.struct("generation", "lines"))).first()[0] or (0, 0)
-
-    def _lines_path(self, generation: int) -> str:
-        return f"{self.path}/lines/{generation}"
-
-    def stored(self) -> DataFrame:
-        """All versions in the current generation."""
-        try:
-            return self.spark.read.schema(ORDER_DETAIL).parquet(self._lines_path(self._generation()[0]))
-        except AnalysisException:
-            return self.spark.createDataFrame([], ORDER_DETAIL)
+        self.path = f"{path.rstrip('/')}/lines"
 
     def versions(self) -> DataFrame:
         """The latest version of every line."""
-        return _latest_versions(self.stored())
+        try:
+            stored = self.spark.read.schema(ORDER_DETAIL).parquet(self.path)
+        except AnalysisException:  # nothing merged yet
+            stored = self.spark.createDataFrame([], ORDER_DETAIL)
+        return _latest_versions(stored)
 
     def merge(self, batch: DataFrame) -> None:
         """Add a batch of order lines; the latest modified_date per line_id wins.
@@ -126,18 +106,7 @@ class LineStore:
         replaying a batch, whole or after a write that broke off, or sending an
         older version changes nothing.
         """
-        generation, lines = self._generation()
-        batch.select(*ORDER_DETAIL_COLUMNS).write.mode("append").parquet(self._lines_path(generation))
-        if self.stored().count() > 2 * max(lines, self.least_compacted):
-            self.compact()
-
-    def compact(self) -> None:
-        """Start a new generation that holds only the latest version of every line."""
-        generation = self._generation()[0] + 1
-        self.versions().write.mode("overwrite").parquet(self._lines_path(generation))
-        lines = self.spark.read.schema(ORDER_DETAIL).parquet(self._lines_path(generation)).count()
-        self.spark.createDataFrame([(generation, lines)], "generation int, lines bigint").write.mode(
-            "append").parquet(self.log_path)
+        batch.select(*ORDER_DETAIL_COLUMNS).write.mode("append").parquet(self.path)
 
     def fact(self, src: Sources) -> DataFrame:
         """The fact over the latest versions: fact columns plus the kept modified_date."""

@@ -99,22 +99,6 @@ def test_streams_keep_lines_that_come_before_their_header(spark, scratch_dir):
                      rows_of_spark(kpi.daily_revenue(fact)))
 
 
-def test_merge_writes_only_its_batch_until_it_compacts(spark, scratch_dir):
-    df = lambda rows: spark.createDataFrame(rows, schemas.ORDER_DETAIL)
-    store = incremental.LineStore(spark, f"{scratch_dir}/store", least_compacted=5)
-    base = detail_rows()
-    correction = lambda day, total: df(
-        [(1, 12, None, 3, 200, D("10"), D("0"), D(total), dt.datetime(2024, 5, day))])
-    store.merge(df(base))
-    store.merge(correction(2, "30"))
-    assert store.stored().count() == len(base) + 1
-    store.merge(correction(1, "20"))  # older than the one before; now the store compacts
-    assert store.stored().count() == len({row[1] for row in base})
-    store.merge(correction(3, "40"))
-    got = {r["line_id"]: r["revenue"] for r in store.fact(star(spark)).collect()}
-    assert got[12] == D("40") and got[11] == D("1000")
-
-
 def test_upsert_stream_matches_batch_merge(spark, scratch_dir):
     base, late = versions()
     src = star(spark)
