@@ -6,10 +6,12 @@ prefix is all that is shuffled. Pairs that share a prefix word pass a length, a
 position and a parity filter, none of which loses a similar pair, before their
 Jaccard similarity is computed.
 
-Hot groups: each task sends equal lines once. A word that more lines hold than
-fit in a task is split into blocks that meet in pairs. A line needs only one
-earlier match to go, so it stops looking after a few that are all but sure;
-lines for which none of these holds are looked up again among all.
+Texts are read once: the word sets of different lines are stored as hashes, and
+all later steps read those. Hot groups: each task sends equal lines once. A word
+that more lines hold than fit in a task is split into blocks that meet in pairs.
+A line needs only one earlier match to go, so it stops looking after a few that
+are all but sure, and the likeliest is verified first; lines for which none of
+these holds are looked up again among all.
 """
 
 from __future__ import annotations
@@ -19,113 +21,122 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescope.llm.shared import cut, slices, whole_groups
+from salescope.llm.shared import slices, stored, whole_groups
 from salescope.llm.words import mix, sum_by, word_hashes
 
 THRESHOLD = 0.8
 # Only lines without any word, such as blank ones and rules, are never compared: they structure a text.
 MIN_WORDS = 1
-# Counters of the word frequencies; words that share one only share their place in the order.
-COUNTERS = 1 << 18
+# Counters of the word frequencies, by the first bits of a word's hash; words that share one only share their place in the order.
+COUNTER_BITS = 20
+REST_BITS = 32 - COUNTER_BITS
 # Lines with a common prefix word that are compared in one task.
 BLOCK_LINES = 4096
-SURE_CANDIDATES = 4
+SURE_CANDIDATES = 2
+# Prefix words that are sent and compared together, on average.
+BUCKET_POSTINGS = 100_000
 # Places in the tables that mark lines by key; other lines with the same mark do no harm.
 MARKS = 1 << 22
 LAST = (1 << 63) - 1
-# What is known of a line beside each of its prefix words; packed, as these rows are most of what is shuffled.
-POSTING = np.dtype([("line_key", "<i8"), ("parity", "<i8"), ("doc_id", "<i8"), ("line", "<i4"), ("size", "<i4"), ("place", "<i4"), ("open", "?")])
+# A line's entry under one of its prefix words.
+POSTING = np.dtype([("word", "<u4"), ("line_key", "<i8"), ("parity", "<i8"), ("doc_id", "<i8"), ("line", "<i4"), ("size", "<i4"),
+                    ("place", "<i4"), ("open", "?")])
 
 
-class Lines:
+def line_sets(texts: list[str | None], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Word sets of all lines of some texts that have at least ``least`` different words.
 
-    ``owner`` and ``number`` tell the text and the line number, ``tokens`` are
-    32-bit word hashes, line by line, and ``offsets`` tell where each line begins.
-    With ``order``, a rank for each counter, tokens of rare counters come first.
+    Returns the text and the line number of each, its words' 32-bit hashes,
+    line by line, and the offsets where each line begins.
     """
-
-    def __init__(self, texts: list[str | None], least: int, order: np.ndarray | None = None):
-        split = [(t or "").split("\n") for t in texts]
-        per_text = np.array([len(s) for s in split], np.int64)
-        owner = np.repeat(np.arange(len(split)), per_text)
-        number = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-        words, at = word_hashes([line for s in split for line in s])
-        tokens = words >> np.uint64(32)
-        # A key per word set: each different word adds to it once.
-        line = np.repeat(np.arange(len(owner), dtype=np.uint64) << np.uint64(32), np.diff(at))
-        if order is not None:
-            tokens = order[tokens >> np.uint64(14)] << np.uint64(14) | tokens & np.uint64(0x3FFF)
-        tokens = np.sort(line | tokens)
-        tokens = tokens[np.concatenate(([True], tokens[1:] != tokens[:-1]))] if len(tokens) else tokens
-        line = (tokens >> np.uint64(32)).astype(np.int64)
-        size = np.bincount(line, minlength=len(owner))
-        kept = size >= least
-        self.owner, self.number = owner[kept], number[kept]
-        self.tokens = tokens[kept[line]].astype(np.uint32)
-        self.offsets = np.concatenate(([0], np.cumsum(size[kept])))
-
-    def keys(self, places: np.ndarray | None = None) -> np.ndarray:
-        """A 64-bit key per word set; ``places`` undoes the order of the counters."""
-        tokens = self.tokens.astype(np.uint64)
-        if places is not None:
-            tokens = places[tokens >> np.uint64(14)] << np.uint64(14) | tokens & np.uint64(0x3FFF)
-        return mix(sum_by(mix(tokens), self.offsets)).view(np.int64)
+    split = [(t or "").split("\n") for t in texts]
+    per_text = np.array([len(s) for s in split], np.int64)
+    owner = np.repeat(np.arange(len(split)), per_text)
+    number = np.arange(len(owner)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
+    words, at = word_hashes([line for s in split for line in s])
+    line = np.repeat(np.arange(len(owner), dtype=np.uint64) << np.uint64(32), np.diff(at))
+    tokens = np.sort(line | words >> np.uint64(32))
+    tokens = tokens[np.concatenate(([True], tokens[1:] != tokens[:-1]))] if len(tokens) else tokens
+    line = (tokens >> np.uint64(32)).astype(np.int64)
+    size = np.bincount(line, minlength=len(owner))
+    kept = size >= least
+    return owner[kept], number[kept], tokens[kept[line]].astype(np.uint32), np.concatenate(([0], np.cumsum(size[kept])))
+
+
+def binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between each two ``offsets``."""
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [
+        None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``binary`` for word sets."""
+    sizes = pc.binary_length(column).to_numpy(zero_copy_only=False) // 4
+    start = np.frombuffer(column.buffers()[1], np.int32)[column.offset] if len(column) else 0
+    offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    return np.frombuffer(column.buffers()[2] or b"", np.uint32, int(offsets[-1]), int(start)), offsets
 
 
 def surveyor(least: int):
-    """Function that lists the lines (doc_id, line, line_key) and, beside them, word counts."""
+    """Function that lists all lines, different ones with their words, and beside them word counts."""
 
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        names = ["doc_id", "line", "line_key", "counter", "n"]
-        none = lambda n, kind: pa.nulls(n, kind)
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        names = ["doc_id", "line", "line_key", "words", "counter", "n"]
+        first: dict[int, tuple[int, int]] = {}
         for batch in slices(batches, "text"):
-            lines = Lines(batch.column("text").to_pylist(), least)
-            counts += np.bincount(lines.tokens >> np.uint32(14), minlength=COUNTERS)
-            n = len(lines.owner)
+            owner, number, tokens, offsets = line_sets(batch.column("text").to_pylist(), least)
+            keys = mix(sum_by(mix(tokens.astype(np.uint64)), offsets)).view(np.int64)
+            docs = batch.column("doc_id").fill_null(LAST).to_numpy()[owner]
+            # The words of a copy are worth sending only if it stands earlier than all copies before.
+            new = np.zeros(len(keys), bool)
+            for i, (key, place) in enumerate(zip(keys.tolist(), zip(docs.tolist(), number.tolist()))):
+                if place < first.get(key, (LAST, LAST)):
+                    first[key] = place
+                    new[i] = True
+            counts += np.bincount(tokens[np.repeat(new, np.diff(offsets))] >> np.uint32(REST_BITS), minlength=len(counts))
+            n = len(owner)
+            words = pc.if_else(pa.array(new), binary(tokens, offsets), pa.nulls(n, pa.binary()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(lines.owner)), pa.array(lines.number, pa.int32()),
-                 pa.array(lines.keys()), none(n, pa.int32()), none(n, pa.int64())], names)
+                [pa.array(docs), pa.array(number, pa.int32()), pa.array(keys), words, pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64())], names)
         used = np.flatnonzero(counts)
         n = len(used)
         yield pa.RecordBatch.from_arrays(
-            [none(n, pa.int64()), none(n, pa.int32()), none(n, pa.int64()),
+            [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.binary()),
              pa.array(used, pa.int32()), pa.array(counts[used])], names)
 
     return survey
 
 
-def poster(least: int, threshold: float, counters, block_lines: int, opened=None):
-    """Function from documents to one row per line and prefix word (and pair of blocks, for frequent words)."""
+def poster(threshold: float, counters, buckets: int, block_lines: int, opened=None):
+    """Function from word sets to postings: one per line and prefix word (and pair of blocks, for frequent words).
+
+    Those that fall into the same bucket are sent as one row.
+    """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order, places, count = counters.value
-        first: dict[int, tuple[int, int]] = {}
-        for batch in slices(batches, "text"):
-            lines = Lines(batch.column("text").to_pylist(), least, order)
-            keys = lines.keys(places)
-            docs = batch.column("doc_id").fill_null(LAST).to_numpy()[lines.owner]
-            # A copy is worth a row only if it stands earlier than all copies before.
-            new = np.zeros(len(keys), bool)
-            for i, (key, place) in enumerate(zip(keys.tolist(), zip(docs.tolist(), lines.number.tolist()))):
-                if place < first.get(key, (LAST, LAST)):
-                    first[key] = place
-                    new[i] = True
-            size, start = np.diff(lines.offsets), lines.offsets[:-1]
+        order, count = counters.value
+        for batch in batches:
+            tokens, offsets = hashes(batch.column("words"))
+            keys, docs, numbers = (batch.column(c).to_numpy() for c in ("line_key", "doc_id", "line"))
+            size, start = np.diff(offsets), offsets[:-1]
             parity = np.zeros(len(size), np.uint64)
-            if len(lines.tokens):
+            if len(tokens):
                 # Bit b of the parity tells whether an odd number of words fall on b.
-                parity = np.bitwise_xor.reduceat(
-                    np.uint64(1) << (mix(lines.tokens.astype(np.uint64)) & np.uint64(63)), start)
-            prefix = np.where(new, size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1, 0)
+                parity = np.bitwise_xor.reduceat(np.uint64(1) << (mix(tokens.astype(np.uint64)) & np.uint64(63)), start)
+            # Rare words first.
+            line = np.repeat(np.arange(len(size), dtype=np.uint64) << np.uint64(32), size)
+            ranked = order[tokens >> np.uint32(REST_BITS)] << np.uint64(REST_BITS) | tokens & np.uint32((1 << REST_BITS) - 1)
+            tokens = np.sort(line | ranked).astype(np.uint32)
+            prefix = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
             line = np.repeat(np.arange(len(size)), prefix)
             place = np.arange(len(line)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
-            token = lines.tokens[start[line] + place]
-            held = count[token >> np.uint32(14)]
+            token = tokens[start[line] + place]
+            held = count[token >> np.uint32(REST_BITS)]
             # A word that no other line holds leads to no pair.
             kept = held > 1
             line, place, token, held = line[kept], place[kept], token[kept], held[kept]
@@ -137,16 +148,19 @@ def poster(least: int, threshold: float, counters, block_lines: int, opened=None
             other = np.where(other >= own, other + 1, other)
             pair = np.minimum(own, other) * (1 << 20) + np.maximum(own, other)
             group = mix((token[at].astype(np.uint64) << np.uint64(32)) ^ mix(pair.view(np.uint64)))
-            row = line[at]
-            is_open = np.ones(len(row), bool) if opened is None else opened.value[keys[row] & (MARKS - 1)]
+            bucket = (group % np.uint64(buckets)).astype(np.int64)
+            sort = np.argsort(bucket, kind="stable")
+            row, at, bucket = line[at][sort], at[sort], bucket[sort]
             packed = np.zeros(len(row), POSTING)
-            for field, values in (("doc_id", docs[row]), ("line", lines.number[row]), ("line_key", keys[row]), ("size", size[row]),
-                                  ("place", place[at]), ("parity", parity[row].view(np.int64)), ("open", is_open)):
+            for field, values in (("word", (group >> np.uint64(32))[sort]), ("doc_id", docs[row]), ("line", numbers[row]),
+                                  ("line_key", keys[row]), ("size", size[row]), ("place", place[at]), ("parity", parity[row].view(np.int64)),
+                                  ("open", True if opened is None else opened.value[keys[row] & (MARKS - 1)])):
                 packed[field] = values
-            ends = pa.py_buffer(np.arange(len(row) + 1, dtype=np.int32) * POSTING.itemsize)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((group >> np.uint64(32)).astype(np.uint32).view(np.int32)),
-                 pa.Array.from_buffers(pa.binary(), len(row), [None, ends, pa.py_buffer(packed)])], ["word", "posting"])
+            used, first = np.unique(bucket, return_index=True)
+            ends = np.append(first, len(row))
+            # Byte by byte over all postings of a bucket, the many zeros lie together and compress well.
+            raw = [packed[a:b].view(np.uint8).reshape(-1, POSTING.itemsize).T.tobytes() for a, b in zip(ends[:-1], ends[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(raw, pa.binary())], ["bucket", "postings"])
 
     return post
 
@@ -154,22 +168,22 @@ def poster(least: int, threshold: float, counters, block_lines: int, opened=None
 def matcher(threshold: float, most: int | None):
     """Function that pairs each open line with earlier lines of its group that may be similar.
 
-    With ``most``, a line stops after so many candidates that are all but sure,
-    and the last of them is marked ``more``.
+    ``apart`` estimates the number of words they do not share. With ``most``, a
+    line stops after so many candidates that are all but sure, and the last of
+    them is marked ``more``.
     """
     need, differ = threshold / (1 + threshold), (1 - threshold) / (1 + threshold)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "word"):
-            rows = np.frombuffer(b"".join(table.column("posting").to_pylist()), POSTING)
-            word = table.column("word").to_numpy()
-            sort = np.lexsort((rows["line_key"], rows["line"], rows["doc_id"], word))
-            word, rows = word[sort], rows[sort]
+        for table in whole_groups(batches, "bucket", 1):
+            rows = np.concatenate([np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(POSTING.itemsize, -1).T).view(POSTING)[:, 0]
+                                   for raw in table.column("postings").to_pylist()])
+            rows = rows[np.lexsort((rows["line"], rows["doc_id"], rows["word"]))]
             # Equal lines of several tasks: the earliest stays.
-            _, first = np.unique(mix(rows["line_key"].view(np.uint64) + mix(word.astype(np.uint64))), return_index=True)
+            _, first = np.unique(mix(rows["line_key"].view(np.uint64) + mix(rows["word"].astype(np.uint64))), return_index=True)
             first.sort()
-            word, rows = word[first], rows[first]
-            key, parity = rows["line_key"].copy(), rows["parity"].copy()
+            rows = rows[first]
+            word, key, parity = rows["word"].copy(), rows["line_key"].copy(), rows["parity"].copy()
             size, place = rows["size"].astype(np.int64), rows["place"].astype(np.int64)
             later = np.flatnonzero(rows["open"])
             found = np.zeros(len(word), np.int64)
@@ -190,32 +204,42 @@ def matcher(threshold: float, most: int | None):
                 found[a] += sure
                 if len(a):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(key[a]), pa.array(key[b]),
+                        [pa.array(key[a]), pa.array(key[b]), pa.array(apart[hit].astype(np.int32)),
                          pa.array(np.zeros(len(a), bool) if most is None else sure & (found[a] == most))],
-                        ["line_key", "match_key", "more"])
+                        ["line_key", "match_key", "apart", "more"])
                 step += 1
 
     return match
 
 
-def describer(least: int, counters, marks):
-    """Function that returns the word sets of all marked lines, equal ones once."""
+def chooser(marks):
+    """Function that keeps the word sets of marked lines, equal ones once."""
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order, places, _ = counters.value
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in slices(batches, "text"):
-            lines = Lines(batch.column("text").to_pylist(), least, order)
-            keys = lines.keys(places)
-            marked = np.flatnonzero(marks.value[keys & (MARKS - 1)])
-            _, once = np.unique(keys[marked], return_index=True)
-            rows = [i for i in marked[once].tolist() if keys[i] not in seen]
+        for batch in batches:
+            keys = batch.column("line_key").to_numpy()
+            rows = [i for i in np.flatnonzero(marks.value[keys & (MARKS - 1)]).tolist() if keys[i] not in seen]
             seen.update(keys[rows].tolist())
-            sets = pa.ListArray.from_arrays(pa.array(lines.offsets, pa.int32()), pa.array(lines.tokens.view(np.int32)))
-            rows = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(keys).take(rows), sets.take(rows)], ["line_key", "words"])
-
-    return describe
+            yield batch.take(pa.array(rows, pa.int64()))
+
+    return choose
+
+
+def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Jaccard similarity of the two word sets of each row."""
+    for batch in slices(batches, "words"):
+        found = []
+        for column in ("words", "match_words"):
+            tokens, offsets = hashes(batch.column(column))
+            row = np.repeat(np.arange(batch.num_rows, dtype=np.uint64) << np.uint64(32), np.diff(offsets))
+            found.append((row | tokens, np.diff(offsets)))
+        (a, size), (b, other) = found
+        both = np.sort(np.concatenate((a, b)))
+        common = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(32)).astype(np.int64), minlength=batch.num_rows)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("line_key"), batch.column("match_key"), pa.array(common / np.maximum(size + other - common, 1))],
+            ["line_key", "match_key", "similarity"])
 
 
 def marks(keys: DataFrame) -> np.ndarray:
@@ -242,42 +266,50 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
     (``match_doc_id, match_line``) and the ``similarity``.
     """
     share = docs.sparkSession.sparkContext.broadcast
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    survey = cut(docs.mapInArrow(surveyor(min_words), "doc_id long, line int, line_key long, counter int, n long"))
-    count = np.zeros(COUNTERS, np.int64)
+    survey = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        surveyor(min_words), "doc_id long, line int, line_key long, words binary, counter int, n long"))
+    sets = survey.where("words is not null").select("doc_id", "line", "line_key", "words")
+    count = np.zeros(1 << COUNTER_BITS, np.int64)
     totals = survey.where("counter is not null").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     count[totals.column("counter").to_numpy()] = totals.column("n").to_numpy()
     places = np.argsort(count, kind="stable")  # rare counters first
-    order = np.empty(COUNTERS, np.uint64)
-    order[places] = np.arange(COUNTERS)
-    counters = share((order, places.astype(np.uint64), count[places]))
-
-    def verified(most: int | None, opened=None) -> DataFrame:
-        """Best match of each line that has any candidate; ``more`` tells that it stopped looking."""
-        pairs = cut(docs.mapInArrow(
-            poster(min_words, threshold, counters, block_lines, opened),
-            "word int, posting binary")
-            .repartition("word").sortWithinPartitions("word")
-            .mapInArrow(matcher(threshold, most), "line_key long, match_key long, more boolean")
-            .groupBy("line_key", "match_key").agg(F.max("more").alias("more")))
-        used = marks(pairs.select("line_key").union(pairs.select("match_key")))
-        lines = docs.mapInArrow(describer(min_words, counters, share(used)), "line_key long, words array<int>")
-        lines = cut(lines.groupBy("line_key").agg(F.first("words").alias("words")))
+    order = np.empty(len(count), np.uint64)
+    order[places] = np.arange(len(count))
+    counters = share((order, count[places]))
+    buckets = max(32, math.ceil((1 - threshold) * int(count.sum()) / BUCKET_POSTINGS))
+
+    def candidates(most: int | None, opened=None) -> DataFrame:
+        """Pairs of a line and an earlier one that may be similar."""
+        return stored(sets.mapInArrow(poster(threshold, counters, buckets, block_lines, opened), "bucket int, postings binary")
+                      .repartition("bucket").sortWithinPartitions("bucket")
+                      .mapInArrow(matcher(threshold, most), "line_key long, match_key long, apart int, more boolean")
+                      .groupBy("line_key", "match_key").agg(F.min("apart").alias("apart"), F.max("more").alias("more")))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """Those of ``pairs`` that are similar."""
+        used = share(marks(pairs.select("line_key").union(pairs.select("match_key"))))
+        lines = sets.select("line_key", "words").mapInArrow(chooser(used), "line_key long, words binary").dropDuplicates(["line_key"])
         other = lines.select(F.col("line_key").alias("match_key"), F.col("words").alias("match_words"))
-        common = F.size(F.array_intersect("words", "match_words"))
-        similarity = common / (F.size("words") + F.size("match_words") - common)
-        return cut(pairs.join(lines, "line_key").join(other, "match_key").withColumn("similarity", similarity)
-                   .groupBy("line_key").agg(F.max(F.when(F.col("similarity") >= threshold, F.struct(
-                       "similarity", "match_key"))).alias("match"), F.max("more").alias("more")))
-
-    near = verified(SURE_CANDIDATES)
-    unsure = marks(near.where("match is null and more").select("line_key"))
+        return stored(pairs.select("line_key", "match_key").join(lines, "line_key").join(other, "match_key")
+                      .select("line_key", "match_key", "words", "match_words")
+                      .mapInArrow(compare, "line_key long, match_key long, similarity double").where(F.col("similarity") >= threshold - 1e-12))
+
+    pairs = candidates(SURE_CANDIDATES)
+    likeliest = stored(pairs.groupBy("line_key").agg(F.min(F.struct("apart", "match_key")).alias("best"), F.max("more").alias("more"))
+                       .select("line_key", "best.match_key", "more"))
+    near = verified(likeliest)
+    open_lines = stored(likeliest.join(near, "line_key", "left_anti"))
+    rest = stored(pairs.join(open_lines.select("line_key", F.col("match_key").alias("tried")), "line_key").where("match_key != tried"))
+    if not rest.isEmpty():
+        near = near.unionByName(verified(rest))
+    unsure = marks(open_lines.where("more").join(near, "line_key", "left_anti"))
     if unsure.any():
-        near = near.unionByName(verified(None, share(unsure))).groupBy("line_key").agg(F.max("match").alias("match"))
+        near = near.unionByName(verified(candidates(None, share(unsure))))
+    near = near.groupBy("line_key").agg(F.max(F.struct("similarity", "match_key")).alias("match"))
 
-    lines = survey.where("line_key is not null").select(F.coalesce("doc_id", F.lit(LAST)).alias("doc_id"), "line", "line_key")
+    lines = survey.where("line_key is not null").select("doc_id", "line", "line_key")
     first = lines.groupBy("line_key").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    near = near.where("match is not null").select("line_key", "match.*").join(
+    near = near.select("line_key", "match.*").join(
         first.select(F.col("line_key").alias("match_key"), F.col("first").alias("match")), "match_key")
     again = F.struct("doc_id", "line") != F.col("first")
     return (lines.join(first.join(near, "line_key", "left"), "line_key")
