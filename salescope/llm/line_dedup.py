@@ -112,33 +112,63 @@ def surveyor(least: int):
     return survey
 
 
+def ranked_words(batch: pa.RecordBatch, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word sets of a batch, each word's hash led by the rank of its counter, and their offsets."""
+    tokens, offsets = hashes(batch.column("words"))
+    rank = order[tokens >> np.uint32(REST_BITS)] << np.uint32(REST_BITS)
+    return rank | tokens & np.uint32((1 << REST_BITS) - 1), offsets
+
+
+def prefixes(tokens: np.ndarray, offsets: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rarest words of each line, one of which it shares with any similar line: line, place and word."""
+    size = np.diff(offsets)
+    line = np.repeat(np.arange(len(size), dtype=np.uint64) << np.uint64(32), size)
+    tokens = np.sort(line | tokens).astype(np.uint32)
+    prefix = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
+    line = np.repeat(np.arange(len(size)), prefix)
+    place = np.arange(len(line)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
+    return line, place, tokens[offsets[:-1][line] + place]
+
+
+def opener(threshold: float, counters, marks):
+    """Function that lists the marks of all prefix words of marked lines."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(marks.value[batch.column("line_key").to_numpy() & (MARKS - 1)]))
+            found = prefixes(*ranked_words(batch, counters.value[0]), threshold)[2]
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(found & np.uint32(MARKS - 1)).astype(np.int64))], ["line_key"])
+
+    return words
+
+
 def poster(threshold: float, counters, buckets: int, block_lines: int, opened=None):
     """Function from word sets to postings: one per line and prefix word (and pair of blocks, for frequent words).
 
-    Those that fall into the same bucket are sent as one row.
+    Those that fall into the same bucket are sent as one row. With ``opened``,
+    tables of marked lines and words, only postings under marked words are sent.
     """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, count = counters.value
         for batch in batches:
-            tokens, offsets = hashes(batch.column("words"))
+            tokens, offsets = ranked_words(batch, order)
+            if opened is not None and len(tokens):
+                meets = np.logical_or.reduceat(opened.value[1][tokens & np.uint32(MARKS - 1)], offsets[:-1])
+                batch = batch.filter(pa.array(meets))
+                tokens, offsets = ranked_words(batch, order)
             keys, docs, numbers = (batch.column(c).to_numpy() for c in ("line_key", "doc_id", "line"))
-            size, start = np.diff(offsets), offsets[:-1]
+            size = np.diff(offsets)
             parity = np.zeros(len(size), np.uint64)
             if len(tokens):
                 # Bit b of the parity tells whether an odd number of words fall on b.
-                parity = np.bitwise_xor.reduceat(np.uint64(1) << (mix(tokens.astype(np.uint64)) & np.uint64(63)), start)
-            # Rare words first.
-            line = np.repeat(np.arange(len(size), dtype=np.uint64) << np.uint64(32), size)
-            ranked = order[tokens >> np.uint32(REST_BITS)] << np.uint64(REST_BITS) | tokens & np.uint32((1 << REST_BITS) - 1)
-            tokens = np.sort(line | ranked).astype(np.uint32)
-            prefix = size - np.ceil(threshold * size - 1e-9).astype(np.int64) + 1
-            line = np.repeat(np.arange(len(size)), prefix)
-            place = np.arange(len(line)) - np.repeat(np.cumsum(prefix) - prefix, prefix)
-            token = tokens[start[line] + place]
+                parity = np.bitwise_xor.reduceat(np.uint64(1) << (mix(tokens.astype(np.uint64)) & np.uint64(63)), offsets[:-1])
+            line, place, token = prefixes(tokens, offsets, threshold)
             held = count[token >> np.uint32(REST_BITS)]
             # A word that no other line holds leads to no pair.
             kept = held > 1
+            if opened is not None:
+                kept &= opened.value[1][token & np.uint32(MARKS - 1)]
             line, place, token, held = line[kept], place[kept], token[kept], held[kept]
             blocks = -(-held // block_lines)
             copies = np.maximum(blocks - 1, 1)
@@ -154,7 +184,7 @@ def poster(threshold: float, counters, buckets: int, block_lines: int, opened=No
             packed = np.zeros(len(row), POSTING)
             for field, values in (("word", (group >> np.uint64(32))[sort]), ("doc_id", docs[row]), ("line", numbers[row]),
                                   ("line_key", keys[row]), ("size", size[row]), ("place", place[at]), ("parity", parity[row].view(np.int64)),
-                                  ("open", True if opened is None else opened.value[keys[row] & (MARKS - 1)])):
+                                  ("open", True if opened is None else opened.value[0][keys[row] & (MARKS - 1)])):
                 packed[field] = values
             used, first = np.unique(bucket, return_index=True)
             ends = np.append(first, len(row))
@@ -185,28 +215,37 @@ def matcher(threshold: float, most: int | None):
             rows = rows[first]
             word, key, parity = rows["word"].copy(), rows["line_key"].copy(), rows["parity"].copy()
             size, place = rows["size"].astype(np.int64), rows["place"].astype(np.int64)
-            later = np.flatnonzero(rows["open"])
+            # How far each line's group reaches back; those that reach furthest come first, so that the others drop off the end.
+            begin = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1])))
+            depth = np.arange(len(word)) - np.repeat(begin, np.diff(np.append(begin, len(word))))
+            later = np.flatnonzero(rows["open"] & (depth > 0))
+            later = later[np.argsort(-depth[later], kind="stable")]
+            # No similar line, however long, can be further apart than this.
+            limit = np.minimum(differ * size * (1 + 1 / threshold) + 1e-9, 64).astype(np.uint8)
             found = np.zeros(len(word), np.int64)
-            step = 1
-            while len(later):
-                later = later[later >= step]
-                later = later[word[later] == word[later - step]]
+            own, far, reach, stopped, step = parity[later], limit[later], -depth[later], 0, 1
+            while n := int(np.searchsorted(reach, -step, side="right")):
+                near = np.flatnonzero(np.bitwise_count((own[:n] ^ parity[later[:n] - step]).view(np.uint64)) <= far[:n])
+                a = later[near]
                 if most is not None:
-                    later = later[found[later] < most]
-                earlier = later - step
-                both = size[later] + size[earlier]
-                apart = np.bitwise_count((parity[later] ^ parity[earlier]).view(np.uint64))
-                left = np.minimum(size[later] - place[later], size[earlier] - place[earlier])
+                    a = a[found[a] < most]
+                b = a - step
+                both, apart = size[a] + size[b], np.bitwise_count((parity[a] ^ parity[b]).view(np.uint64))
+                left = np.minimum(size[a] - place[a], size[b] - place[b])
                 hit = ((apart <= differ * both + 1e-9) & (left >= need * both - 1e-9)
-                       & (np.minimum(size[later], size[earlier]) >= threshold * np.maximum(size[later], size[earlier]) - 1e-9))
-                a, b = later[hit], earlier[hit]
-                sure = apart[hit] <= differ * both[hit] / 2
-                found[a] += sure
+                       & (np.minimum(size[a], size[b]) >= threshold * np.maximum(size[a], size[b]) - 1e-9))
+                a, b, apart = a[hit], b[hit], apart[hit]
                 if len(a):
+                    sure = apart <= differ * both[hit] / 2
+                    found[a] += sure
+                    last = np.zeros(len(a), bool) if most is None else sure & (found[a] == most)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(key[a]), pa.array(key[b]), pa.array(apart[hit].astype(np.int32)),
-                         pa.array(np.zeros(len(a), bool) if most is None else sure & (found[a] == most))],
+                        [pa.array(key[a]), pa.array(key[b]), pa.array(apart.astype(np.int32)), pa.array(last)],
                         ["line_key", "match_key", "apart", "more"])
+                    stopped += int(last.sum())
+                    if stopped > n // 8:
+                        going = np.flatnonzero(found[later[:n]] < most)
+                        later, own, far, reach, stopped = later[going], own[going], far[going], reach[going], 0
                 step += 1
 
     return match
@@ -273,8 +312,8 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
     totals = survey.where("counter is not null").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
     count[totals.column("counter").to_numpy()] = totals.column("n").to_numpy()
     places = np.argsort(count, kind="stable")  # rare counters first
-    order = np.empty(len(count), np.uint64)
-    order[places] = np.arange(len(count))
+    order = np.empty(len(count), np.uint32)
+    order[places] = np.arange(len(count), dtype=np.uint32)
     counters = share((order, count[places]))
     buckets = max(32, math.ceil((1 - threshold) * int(count.sum()) / BUCKET_POSTINGS))
 
@@ -304,7 +343,8 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
         near = near.unionByName(verified(rest))
     unsure = marks(open_lines.where("more").join(near, "line_key", "left_anti"))
     if unsure.any():
-        near = near.unionByName(verified(candidates(None, share(unsure))))
+        words = marks(sets.select("line_key", "words").mapInArrow(opener(threshold, counters, share(unsure)), "line_key long"))
+        near = near.unionByName(verified(candidates(None, share((unsure, words)))))
     near = near.groupBy("line_key").agg(F.max(F.struct("similarity", "match_key")).alias("match"))
 
     lines = survey.where("line_key is not null").select("doc_id", "line", "line_key")
