@@ -32,11 +32,12 @@ THRESHOLD = 0.8
 # Only lines without any word, such as blank ones and rules, are never compared: they structure a text.
 MIN_WORDS = 1
 # Counters of the word frequencies, by the first bits of a word's hash; words that share one only share their place in the order.
-COUNTER_BITS = 20
+COUNTER_BITS = 22
 REST_BITS = 32 - COUNTER_BITS
 # Lines with a common prefix word that are compared in one task.
 BLOCK_LINES = 4096
 SURE_CANDIDATES = 2
+LONGEST_COUNT = (1 << 31) - 1
 # Prefix words that are sent and compared together, on average.
 BUCKET_POSTINGS = 100_000
 # Places in the tables that mark lines by key; other lines with the same mark do no harm.
@@ -170,7 +171,7 @@ def poster(threshold: float, counters, buckets: int, block_lines: int, opened=No
             if opened is not None:
                 kept &= opened.value[1][token & np.uint32(MARKS - 1)]
             line, place, token, held = line[kept], place[kept], token[kept], held[kept]
-            blocks = -(-held // block_lines)
+            blocks = -(-held.astype(np.int64) // block_lines)
             copies = np.maximum(blocks - 1, 1)
             at = np.repeat(np.arange(len(line)), copies)
             other = np.arange(len(at)) - np.repeat(np.cumsum(copies) - copies, copies)
@@ -314,7 +315,7 @@ def repeated_lines(docs: DataFrame, threshold: float = THRESHOLD, min_words: int
     places = np.argsort(count, kind="stable")  # rare counters first
     order = np.empty(len(count), np.uint32)
     order[places] = np.arange(len(count), dtype=np.uint32)
-    counters = share((order, count[places]))
+    counters = share((order, np.minimum(count[places], LONGEST_COUNT).astype(np.int32)))
     buckets = max(32, math.ceil((1 - threshold) * int(count.sum()) / BUCKET_POSTINGS))
 
     def candidates(most: int | None, opened=None) -> DataFrame:
