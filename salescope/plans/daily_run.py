@@ -159,7 +159,7 @@ def daily_sales_run(spark: SparkSession, src: Sources, out_dir: str,
         _check_and_publish(spark, src, out_dir, run_ts, as_of or dt.date.today(), threshold)
         status, message = "SUCCESS", SUCCESS_MESSAGE
     except Exception as error:
-        log.exception("the daily run failed")
+        log.error("the daily run failed: %s", error, exc_info=not isinstance(error, kpi.GateFailure))
         status, message = "FAILED", str(error)
     return append_run_log(spark, f"{out_dir}/pipeline_run_log", pipeline_name, status, message, run_ts)
 
