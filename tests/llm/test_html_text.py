@@ -1,5 +1,6 @@
 import itertools
 import random
+import time
 
 from salescope.llm.html_text import content_side, main_text, page_texts
 
@@ -12,6 +13,18 @@ PAGES = [
      + "<div class='cookie-notice'>We use cookies</div><form>Name <input></form>",
      ("Long story without an article element. " * 9).strip()),
     ("<article><p>Cut off in a ta", "Cut off in a ta"), ("<article><p>kept</p><aside>beside</aside></article><sp", "kept"),
+    # The end tag of head is optional.
+    ("<html><head><title>T</title><meta charset=utf-8><body><article><p>All of it</article>", "All of it"),
+    ("<title>T</title><article><p>No head at all</article>", "No head at all"),
+    # Names of elements around or on the text that only sound like boilerplate.
+    ("<div class='search-page'><div class=search><p>Search here</p></div><article><h1 class='article-header'>Trials</h1>"
+     "<p class='meta-analysis'>We pooled them.</p><p class=byline>By A. B.</p></article></div>", "Trials\nWe pooled them."),
+    ("<div class=comments><article><p>First!</p></article></div><article><p>Told in full.</p></article>", "Told in full."),
+    # End tags of inline elements that began outside of the article.
+    ("<span><article><p>One</span><p>Two</p><p>Three</p></article>", "One\nTwo\nThree"),
+    ("<article><p>As <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds<svg><text>no</text><path d='M0'/></svg>, we <script>1</script>"
+     "stop.</p></article>", "As x=2 holds, we stop."),
+    ("<article><p>Kept<svg><g></p><p>Kept too</p></article><footer>us</footer>", "Kept\nKept too"),
     ("", ""), (None, ""), ("<p></p><!-- <p>x</p> -->", ""),
 ]
 
@@ -39,3 +52,11 @@ def test_cut_is_minimal():
 
 def test_many_blocks():
     assert main_text("<article>" + "<p>line</p>" * 20_000).count("\n") == 19_999
+
+
+def test_time_is_linear_in_unclosed_tags():
+    for tag in ("div", "b", "span", "section"):
+        html = "<article>" + f"<{tag}>w " * 30_000 + "</i></u>" * 30_000
+        start = time.process_time()
+        assert len(main_text(html).split()) == 30_000
+        assert time.process_time() - start < 10
