@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.joins import broadcast_if_bounded
 from salescope.llm.shared import cut
-from salescope.llm.spans import SPAN, listed, matches, of_kind
+from salescope.llm.spans import SPAN, apart, in_pieces, listed, matches, named, of_kind
 
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++)(?:\.[0-9]++)(?:\.[0-9]++)"
@@ -32,7 +32,8 @@ CONTEXT_CHARS = 200
 # Documents' worth of belief that a word and an entity are independent; a few documents then prove less than many.
 PRIOR_DOCUMENTS = 1
 GENERALISE, REMOVE = 0.6, 0.9
-WORD_SPLIT = r"[^\p{L}\p{N}]+"
+# Marks belong to words: lower case turns some letters into a letter and a mark.
+WORD_SPLIT = r"[^\p{L}\p{N}\p{M}]+"
 
 
 def digits(value: Column) -> Column:
@@ -73,20 +74,40 @@ def found_entities(docs: DataFrame) -> DataFrame:
                        F.concat(*(of_kind(k, spans[k]) for k in KINDS)).alias("entities"))
 
 
-def entity_disclosures(docs: DataFrame, entities: DataFrame) -> DataFrame:
-    """Words that reveal an entity: ``entity, word, disclosure`` (at most 1), ``entity`` being a hash.
+def surroundings(text: Column, entities: Column) -> Column:
+    """Hash of each entity with the ``CONTEXT_CHARS`` characters before and after it.
+
+    Each row of ``PIECE`` entities is cut out of the text first, for finding a
+    place in a text takes time in proportion to the text before it.
+    """
+    part = lambda string, begin, end: F.substring(string, (begin + 1).cast("int"), (end - begin).cast("int"))
+    from_ = lambda e: F.greatest(e["start"] - CONTEXT_CHARS, F.lit(0))
+
+    def of_piece(piece: Column) -> Column:
+        begin = F.array_min(F.transform(piece, from_))
+        end = F.array_max(F.transform(piece, lambda e: e["end"])) + CONTEXT_CHARS
+        window = F.struct(begin.alias("begin"), part(text, begin, end).alias("text"))
+        return named(window, lambda w: F.transform(piece, lambda e: F.struct(
+            F.xxhash64(e["kind"], e["value"]).alias("entity"),
+            part(w["text"], from_(e) - w["begin"], e["start"] - w["begin"]).alias("before"),
+            part(w["text"], e["end"] - w["begin"], e["end"] - w["begin"] + CONTEXT_CHARS).alias("after"))))
+
+    return F.flatten(F.transform(in_pieces(entities), of_piece))
+
+
+def entity_disclosures(docs: DataFrame, entities: DataFrame, least: float = GENERALISE) -> DataFrame:
+    """Words that reveal an entity: ``entity, word, disclosure`` (``least`` to 1), ``entity`` being a hash.
 
     ``entities`` has ``text`` and ``entities`` of the documents that hold any.
     Entities, words and their meetings are all counted in documents, so copies
     of a text change nothing in the word's share of the entity.
     """
-    one = entities.select(F.monotonically_increasing_id().alias("row"), "text", F.explode("entities").alias("e"))
-    before = F.split(F.lower(F.substring("text", F.greatest(F.col("e.start") - CONTEXT_CHARS + 1, F.lit(1)).cast("int"), F.least(
-        F.col("e.start"), F.lit(CONTEXT_CHARS)).cast("int"))), WORD_SPLIT)
-    after = F.split(F.lower(F.substring("text", (F.col("e.end") + 1).cast("int"), F.lit(CONTEXT_CHARS))), WORD_SPLIT)
+    one = (entities.select(F.monotonically_increasing_id().alias("row"), surroundings(F.col("text"), F.col("entities")).alias("around"))
+           .select("row", F.explode("around").alias("e")).select("row", "e.*"))
+    before, after = (F.split(F.lower(side), WORD_SPLIT) for side in ("before", "after"))
     words = lambda side: F.filter(side, lambda w: F.length(w) >= 3)
     near = F.concat(F.slice(F.reverse(words(before)), 1, CONTEXT_WORDS), F.slice(words(after), 1, CONTEXT_WORDS))
-    contexts = cut(one.select("row", F.xxhash64("e.kind", "e.value").alias("entity"), F.array_distinct(near).alias("near")))
+    contexts = cut(one.select("row", "entity", F.array_distinct(near).alias("near")))
     joint = (contexts.select("row", "entity", F.explode("near").alias("word")).distinct()
              .groupBy("entity", "word").agg(F.count(F.lit(1)).alias("together")))
     held = contexts.select("row", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("holders"))
@@ -98,12 +119,12 @@ def entity_disclosures(docs: DataFrame, entities: DataFrame) -> DataFrame:
     chance = F.least((F.col("together") + PRIOR_DOCUMENTS * share) / (F.col("documents") + PRIOR_DOCUMENTS), F.lit(1.0))
     disclosure = F.when(share >= 1, 0.0).otherwise(1 - F.log(chance) / F.log(share))
     return (joint.join(frequency, "word").select("entity", "word", disclosure.alias("disclosure"))
-            .where(F.col("disclosure") >= GENERALISE))
+            .where(F.col("disclosure") >= least))
 
 
-def disclosing_words(docs: DataFrame, entities: DataFrame) -> DataFrame:
+def disclosing_words(docs: DataFrame, entities: DataFrame, least: float = GENERALISE) -> DataFrame:
     """Words that reveal any entity, with the most that they disclose of one: ``word, disclosure``."""
-    return entity_disclosures(docs, entities).groupBy("word").agg(F.max("disclosure").alias("disclosure"))
+    return entity_disclosures(docs, entities, least).groupBy("word").agg(F.max("disclosure").alias("disclosure"))
 
 
 def sensitive_spans(docs: DataFrame) -> DataFrame:
@@ -112,28 +133,29 @@ def sensitive_spans(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, text_key, entities, terms``: ``text_key`` is the hash of
     the text, ``entities`` are spans (``kind, start, end, value``) by kind, then
     start; ``terms`` are the disclosing words outside of them, of kind
-    ``general`` or ``removed``, by start. A null text counts as empty and has
-    neither. Repeated rows are treated each for itself; an empty table gives an
-    empty result; further columns are ignored.
+    ``general`` or ``removed``, by kind, then start. A null text counts as empty
+    and has neither; the value of a term is in lower case. Repeated rows are treated each for itself; an empty table
+    gives an empty result; further columns are ignored.
     """
     found = found_entities(docs)
     words = cut(disclosing_words(docs, found.where(F.size("entities") > 0)))
     found = cut(found.select("doc_id", F.xxhash64("text").alias("text_key"), "entities"))
     # Only texts that hold such a word are searched for its places; up to then, their keys stand for them.
-    keyed = docs.select(F.xxhash64("text").alias("text_key"), F.lower("text").alias("text"))
-    held = (keyed.select("text_key", F.explode(F.array_distinct(F.split("text", WORD_SPLIT))).alias("word"))
-            .join(broadcast_if_bounded(words), "word").groupBy("text_key")
-            .agg(F.map_from_entries(F.collect_set(F.struct("word", "disclosure"))).alias("held")))
-    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join(F.map_keys("held"), "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    terms = F.transform(matches(F.col("text"), pattern), lambda t: F.struct(
-        F.when(F.element_at("held", t["value"]) >= REMOVE, "removed").otherwise("general").alias("kind"),
-        t["start"].alias("start"), t["end"].alias("end"), t["value"].alias("value")))
-    places = (keyed.join(broadcast_if_bounded(cut(held)), "text_key").select("text_key", terms.alias("terms"))
-              .groupBy("text_key").agg(F.first("terms").alias("terms")))
-    outside = F.filter("terms", lambda t: ~F.exists("entities", lambda e: (e["start"] < t["end"]) & (t["start"] < e["end"])))
+    keyed = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    written = keyed.select("text_key", F.explode(F.array_distinct(F.split("text", WORD_SPLIT))).alias("written"))
+    held = (written.withColumn("word", F.lower("written")).join(broadcast_if_bounded(words), "word").groupBy("text_key")
+            .agg(F.map_from_entries(F.collect_set(F.struct("written", "disclosure"))).alias("held")))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}\p{M}])(?:"), F.array_join(F.map_keys("held"), "|"), F.lit(r")(?![\p{L}\p{N}\p{M}])"))
+    places = (keyed.join(broadcast_if_bounded(cut(held)), "text_key")
+              .select("text_key", "held", F.explode(matches(F.col("text"), pattern)).alias("t"))
+              .select("text_key", "t.start", "t.end", F.lower("t.value").alias("value"), F.when(F.element_at("held", F.col("t.value")) >= REMOVE, "removed")
+                      .otherwise("general").alias("kind")).distinct())
+    entities = found.select("text_key", F.explode("entities").alias("e")).select("text_key", "e.start", "e.end").distinct()
+    terms = apart(places, entities).groupBy("text_key").agg(
+        F.array_sort(F.collect_list(F.struct("kind", "start", "end", "value"))).alias("terms"))
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>")
-    return found.join(places, "text_key", "left").select(
-        "doc_id", "text_key", "entities", F.coalesce(outside, none).alias("terms"))
+    return found.join(terms, "text_key", "left").select(
+        "doc_id", "text_key", "entities", F.coalesce("terms", none).alias("terms"))
 
 
 def sanitised_text(text: Column, spans: Column) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.llm.shared import cut
-from salescope.llm.spans import SPAN, listed, matches, of_kind
+from salescope.llm.spans import SPAN, apart, listed, matches, of_kind
 
 KEY = r"(?:[Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])"
 ASSIGN = KEY + r"""["']?\x20*+[:=]\x20*+["']?([A-Za-z0-9+/_.=-]++)"""
@@ -28,7 +28,8 @@ LEAST_LENGTH = {"assign": 6, "access": 20, "hex": 24}
 LIVE_OWNERS = 2
 # A live value has at least so many different characters, letters and digits among them.
 LIVE_CHARACTERS = 6
-BARE = r"[A-Za-z0-9+/_=-]{12,}+"
+# Whatever an assigned value may look like, with a letter and a digit as live ones have.
+BARE = r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z+/_.=-]*+[0-9])(?=[0-9+/_.=-]*+[A-Za-z])[A-Za-z0-9+/_.=-]{6,}+"
 
 
 def credential_spans(text: Column) -> Column:
@@ -47,6 +48,11 @@ def credential_spans(text: Column) -> Column:
     return F.transform(F.array_sort(F.transform(F.concat(*found), order)), lambda s: s["span"])
 
 
+def unstopped(value: Column | str) -> Column:
+    """A value without full stops at its end: they end the sentence, not the value."""
+    return F.regexp_replace(value, r"\.+$", "")
+
+
 def ownership(candidates: DataFrame) -> DataFrame:
     """Distinct repositories and owners per credential, and whether it looks live.
 
@@ -76,18 +82,21 @@ def found_secrets(docs: DataFrame) -> DataFrame:
     """
     text_key = F.xxhash64("text").alias("text_key")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_key, F.col("source").alias("owner"),
-                       credential_spans(F.col("text")).alias("credentials"), F.filter(
-                           matches(F.coalesce("text", F.lit("")), BARE), lambda s: F.regexp_like(s["value"], F.lit("[0-9]"))).alias("bare"))
+                       credential_spans(F.col("text")).alias("credentials"),
+                       matches(F.coalesce("text", F.lit("")), BARE).alias("bare"))
     rows = cut(rows)
     named = rows.select("text_key", F.coalesce("doc_id", "text_key").alias("repository"), "owner", F.explode("credentials").alias("c"))
-    owned = cut(ownership(named.select("c.value", "repository", "owner")))
-
-    outside = F.filter("bare", lambda b: ~F.exists("credentials", lambda c: (c["start"] < b["end"]) & (b["start"] < c["end"])))
-    alone = rows.select("text_key", F.explode(outside).alias("b")).distinct().withColumn("hash", F.sha2("b.value", 256))
-    reused = alone.join(owned.where("live").select("hash"), "hash").groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct(
-        F.lit("reused").alias("kind"), F.col("b.start").alias("start"), F.col("b.end").alias("end"),
-        F.col("b.value").alias("value")))).alias("reused"))
-    judged = (named.select("text_key", "c").distinct().withColumn("hash", F.sha2("c.value", 256)).join(owned, "hash")
+    owned = cut(ownership(named.select(unstopped("c.value").alias("value"), "repository", "owner")))
+
+    value = unstopped("b.value")
+    live = owned.where("live").select("hash")
+    alone = (rows.select("text_key", F.explode("bare").alias("b"))
+             .select("text_key", F.col("b.start").alias("start"), (F.col("b.start") + F.length(value)).alias("end"), value.alias("value"))
+             .withColumn("hash", F.sha2("value", 256)).join(live, "hash").drop("hash").distinct())
+    known = named.select("text_key", "c.start", "c.end").distinct()
+    reused = apart(alone, known).groupBy("text_key").agg(F.array_sort(F.collect_list(F.struct(
+        F.lit("reused").alias("kind"), "start", "end", "value"))).alias("reused"))
+    judged = (named.select("text_key", "c").distinct().withColumn("hash", F.sha2(unstopped("c.value"), 256)).join(owned, "hash")
               .groupBy("text_key").agg(F.count_if("live").alias("n_live"), F.count_if(~F.col("live")).alias("n_example")))
     none = F.array().cast("array<struct<kind:string,start:bigint,end:bigint,value:string>>")
     extra = judged.join(reused, "text_key", "full")

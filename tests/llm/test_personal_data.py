@@ -1,10 +1,11 @@
 import hashlib
+import math
 import random
 import re
 
 from pyspark.sql import functions as F
 
-from salescope.llm.personal_data import sanitised_text, sensitive_spans, summary
+from salescope.llm.personal_data import disclosing_words, found_entities, sanitised_text, sensitive_spans, summary
 
 
 def luhn(digits):
@@ -69,5 +70,57 @@ def test_entities_met_once_have_disclosing_words(spark):
     assert not any(terms[i] for i in range(41, 300))
 
 
+def test_places_are_those_of_the_original_text(spark):
+    # Invented names. Lower case makes two characters of each dotted capital I.
+    common = "please send all of your questions about the order"
+    texts = [f"{common} {i}" for i in range(300)]
+    texts[0] = f"\u0130\u0130\u0130 {common} to Zorbulon at z@mail.example, ZORBULON"
+    texts[1] = "Zorbulon1 \u00e9zorbulon zorbulon@mail.example zorbulon"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.terms for r in sensitive_spans(docs).where("doc_id < 2").collect()}
+    assert [texts[0][t.start:t.end] for t in found[0] if t.value == "zorbulon"] == ["Zorbulon", "ZORBULON"]
+    assert all(texts[i][t.start:t.end].lower() == t.value for i in found for t in found[i])
+    assert all([(t.kind, t.start) for t in terms] == sorted((t.kind, t.start) for t in terms) for terms in found.values())
+    assert [t.start for t in found[1] if t.value == "zorbulon"] == [texts[1].rindex("zorbulon")]
+
+
+def test_disclosures_equal_a_count_by_hand(spark):
+    # Random words around invented addresses.
+    rng = random.Random(5)
+    texts = []
+    for _ in range(150):
+        words = [rng.choice(["alpha", "beta", "gamma", "delta", "Omega", "kappa", "of"]) for _ in range(rng.randint(3, 25))]
+        if rng.random() < 0.3:
+            words.insert(rng.randrange(len(words)), f"{rng.choice('xyz')}@mail.example")
+        texts.append(" ".join(words))
+    together, holders, documents = {}, {}, {}
+    for text in texts:
+        for word in set(re.findall(r"\w+", text.lower())):
+            documents[word] = documents.get(word, 0) + 1
+        for m in re.finditer(r"[xyz]@mail\.example", text):
+            holders[m[0]] = holders.get(m[0], 0) + 1
+            words = lambda side: [w for w in re.findall(r"\w+", side.lower()) if len(w) >= 3]
+            for word in {*words(text[:m.start()])[-8:], *words(text[m.end():])[:8]}:
+                together[m[0], word] = together.get((m[0], word), 0) + 1
+    want = {}
+    for (entity, word), met in together.items():
+        share = holders[entity] / len(texts)
+        value = 1 - math.log(min((met + share) / (documents[word] + 1), 1)) / math.log(share)
+        want[word] = max(want.get(word, 0), value)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    held = found_entities(docs).where("size(entities) > 0")
+    found = {r.word: r.disclosure for r in disclosing_words(docs, held, least=0.0).collect()}
+    assert found.keys() == {w for w, v in want.items() if v >= 0}
+    assert all(abs(found[w] - want[w]) < 1e-9 for w in found)
+
+
+def test_very_many_addresses_in_one_text(spark):
+    text = "Zorbulon a@b.cc " * 100_000
+    docs = spark.createDataFrame([(i, f"plain words {i}") for i in range(50)] + [(99, text)], "doc_id long, text string")
+    row = sensitive_spans(docs).where("doc_id = 99").selectExpr(
+        "size(entities) as found", "entities[99999].start as last", "size(terms) as words", "terms[99999].end as word_end").first()
+    assert row == (100_000, len(text) - 7, 100_000, len(text) - 8)
+
+
 def test_empty_table(spark):
     assert sensitive_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -43,5 +43,22 @@ def test_copied_examples_and_live_values(spark):
     assert found[12].spans == "" and found[None].spans == ""
 
 
+def test_short_and_dotted_live_values_are_found_again(spark):
+    # Invented credentials.
+    rows = [(1, "password=q7Zx91Lm", "a"), (2, "mail me q7Zx91Lm.", "a"), (3, "token: ey1Jh.b2Xc.Zz09", "b"), (4, "ey1Jh.b2Xc.Zz09 (old)", "b"),
+            (5, "The secret: Kq3vTz81.", "c"), (6, "was Kq3vTz81 before", "c")]
+    found = {r.doc_id: r.spans for r in summary(found_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"))).collect()}
+    assert (found[2], found[4], found[6]) == ("reused:8:16", "reused:0:15", "reused:4:12")
+    assert found[1] == "assign:0:17"
+
+
+def test_very_many_credentials_in_one_text(spark):
+    # Invented: every value occurs twice, once without its key word.
+    text = " ".join(f"token=a{i:07d}bcde x a{i:07d}bcde" for i in range(50_000))
+    row = summary(found_secrets(spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string"))).first()
+    assert (row.n_assign, row.n_reused) == (50_000, 50_000)
+    assert row.base_sha256 == hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in expected(text)).encode()).hexdigest()
+
+
 def test_empty_table(spark):
     assert found_secrets(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
