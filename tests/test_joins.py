@@ -3,7 +3,10 @@
 import contextlib
 import io
 
+from handmade import detail_rows, star
+from salescope.functions import joins
 from salescope.functions.joins import broadcast_all_if_bounded, broadcast_if_bounded
+from salescope.operators import marts
 
 
 def plan_of(df) -> str:
@@ -30,3 +33,15 @@ def test_lookup_over_the_bound_is_not_broadcast(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+def test_fact_join_gets_more_tasks_with_more_lines(spark, monkeypatch):
+    for copies in (1, 2):
+        src = star(spark, detail=detail_rows() * copies)
+        planned = marts.fact_sales(src).collect()
+        with monkeypatch.context() as patch:
+            patch.setattr(joins, "PLANNED_ROWS", 4)
+            patch.setattr(joins, "TASK_ROWS", 1)
+            dealt = marts.fact_sales(src)
+        assert f", {9 * copies}), REPARTITION_BY_NUM" in plan_of(dealt)
+        assert sorted(dealt.collect(), key=str) == sorted(planned, key=str)
