@@ -1,5 +1,7 @@
+import os
 import random
 
+from salescope.llm import toxicity
 from salescope.llm.toxicity import fit, score_toxicity, train, without_toxic
 
 
@@ -37,6 +39,20 @@ def test_unseen_inflections_are_recognised(spark):
     assert score_toxicity(odd, model).count() == 5
 
 
+def test_training_leaves_the_memory_of_the_driver_alone(spark, monkeypatch):
+    docs, labels = corpus(60)
+    here = os.getpid()
+
+    def elsewhere(texts, toxic):
+        assert os.getpid() != here
+        return train(texts, toxic)
+
+    monkeypatch.setattr(toxicity, "train", elsewhere)
+    model = fit(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    same = train([text for _, text in docs], [toxic for _, toxic in labels])
+    assert (model.weights == same.weights).all() and model.bias == same.bias
+
+
 def test_insults_are_learned_from_few_toxic_documents():
     docs, labels = corpus(4000, every=200)
     model = train([text for _, text in docs], [toxic for _, toxic in labels])
