@@ -57,6 +57,28 @@ def test_second_look_at_lines_with_many_unlike_candidates(spark, monkeypatch):
     assert pairs(repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))) == brute(rows)
 
 
+def test_long_unlike_lines_are_not_compared_word_by_word(spark, monkeypatch, tmp_path):
+    from salescope.llm import line_dedup
+
+    compare, folder = line_dedup.compare, str(tmp_path)
+
+    def counted(batches):
+        import uuid
+
+        for batch in batches:
+            with open(f"{folder}/{uuid.uuid4().hex}", "w") as file:
+                file.write(str(batch.num_rows))
+            yield from compare(iter([batch]))
+
+    monkeypatch.setattr(line_dedup, "compare", counted)
+    rng = random.Random(1)
+    rows = [(d, " ".join(rng.sample([f"w{i}" for i in range(2000)], 150))) for d in range(60)]
+    rows.append((60, rows[7][1].replace(" ", " new ", 1)))
+    assert pairs(repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))) == brute(rows) == [(60, 0)]
+    # One likeliest match a line at most.
+    assert sum(int(file.read_text()) for file in tmp_path.iterdir()) <= len(rows)
+
+
 def test_removal_keeps_columns_and_first_lines(spark):
     line = "one two three four five six"
     docs = spark.createDataFrame(
