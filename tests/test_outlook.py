@@ -138,6 +138,20 @@ def test_recommendations_cover_everyone_and_are_bought(spark):
     assert hits >= 0.9 * usual
 
 
+def test_recommendations_are_made_in_more_tasks_the_more_purchases_there_are(spark, monkeypatch):
+    product = load_sources(spark, data("sf0.001")).product
+    ids = [r.product_id for r in product.filter("sell_end_date IS NULL").orderBy("product_id").limit(9).collect()]
+    rows = [(10 * c + i % 2, c, ids[(c * i) % 9], "2024-01-01", 1, 5, "a", "E") for c in range(1, 41) for i in range(1, 5)]
+    fact = sales(spark, rows)
+    found = []
+    for purchases in (10_000, 10):
+        monkeypatch.setattr(recommend, "SCORED_PURCHASES", purchases, raising=False)
+        got = recommend.product_recommendations(fact, product).withColumn("task", F.spark_partition_id()).collect()
+        found.append((sorted(tuple(r)[:3] for r in got), len({r.task for r in got})))
+    assert found[0][0] == found[1][0] and {r[0] for r in found[0][0]} == set(range(1, 41))
+    assert found[0][1] == 1 and found[1][1] > 5
+
+
 def test_empty_fact(spark):
     none = sales(spark, [])
     product = star(spark).product
